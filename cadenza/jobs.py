@@ -7,9 +7,13 @@ caller's action (write, count, collect) runs the plan.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.plans import affinity, cohorts, customers, preparation, rankings, regions
+from cadenza.plans import affinity, approximate, cohorts, customers, pipeline, preparation, rankings, regions
+from cadenza.session import shared_dir
 from cadenza.sources.store import Store
 
 
@@ -18,6 +22,14 @@ def open_store(spark: SparkSession, store_dir: str) -> Store:
     return Store.read(spark, store_dir)
 
 
+def output_dir(spark: SparkSession, store_dir: str, job: str) -> str:
+    """Where a writing job keeps its output for one store: below the shared checkpoint folder."""
+    source = os.path.abspath(store_dir) if "://" not in store_dir else store_dir
+    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
+    name = os.path.basename(source.rstrip("/")) or "store"
+    return f"{shared_dir(spark)}/cadenza/{name}-{tag}/{job}"
+
+
 def table_scan(spark: SparkSession, store_dir: str) -> DataFrame:
     return preparation.table_scan(open_store(spark, store_dir))
 
@@ -55,7 +67,8 @@ def reference_check(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def orphan_invoice_lines(spark: SparkSession, store_dir: str) -> DataFrame:
-    return preparation.orphan_invoice_lines(open_store(spark, store_dir))
+    out = output_dir(spark, store_dir, "orphan_invoice_lines")
+    return pipeline.quarantine_orphan_lines(open_store(spark, store_dir), out)
 
 
 def invoice_total_reconciliation(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -244,3 +257,36 @@ def spend_risk_by_product(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def monthly_revenue_by_country(spark: SparkSession, store_dir: str) -> DataFrame:
     return regions.monthly_revenue_by_country(open_store(spark, store_dir))
+
+
+def load_raw_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    return pipeline.load_raw_store(spark, store_dir, output_dir(spark, store_dir, "load_raw_store"))
+
+
+def persist_cleaned_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    return pipeline.persist_cleaned_store(open_store(spark, store_dir), output_dir(spark, store_dir, "cleaned_store"))
+
+
+def sales_fact_table(spark: SparkSession, store_dir: str) -> DataFrame:
+    return pipeline.sales_fact_table(open_store(spark, store_dir), output_dir(spark, store_dir, "sales_fact_table"))
+
+
+def store_analysis_run(spark: SparkSession, store_dir: str) -> DataFrame:
+    out = output_dir(spark, store_dir, "store_analysis_run")
+    return pipeline.store_analysis_run(open_store(spark, store_dir), out)
+
+
+def approx_distinct_buyers_per_track(spark: SparkSession, store_dir: str) -> DataFrame:
+    return approximate.approx_distinct_buyers_per_track(open_store(spark, store_dir))
+
+
+def approx_heavy_hitter_tracks(spark: SparkSession, store_dir: str) -> DataFrame:
+    return approximate.approx_heavy_hitter_tracks(open_store(spark, store_dir))
+
+
+def approx_invoice_total_quantiles(spark: SparkSession, store_dir: str) -> DataFrame:
+    return approximate.approx_invoice_total_quantiles(open_store(spark, store_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, store_dir: str) -> DataFrame:
+    return approximate.approx_monthly_active_customers(open_store(spark, store_dir))
