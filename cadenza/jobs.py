@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cadenza.plans import affinity, approximate, cohorts, customers, pipeline, preparation, rankings, regions
 from cadenza.session import shared_dir
 from cadenza.sources.store import Store
+from cadenza.streaming import sales
 
 
 def open_store(spark: SparkSession, store_dir: str) -> Store:
@@ -290,3 +291,35 @@ def approx_invoice_total_quantiles(spark: SparkSession, store_dir: str) -> DataF
 
 def approx_monthly_active_customers(spark: SparkSession, store_dir: str) -> DataFrame:
     return approximate.approx_monthly_active_customers(open_store(spark, store_dir))
+
+
+def table_files(store_dir: str, table: str) -> str:
+    """A path pattern matching one table's files in a store folder, usable as a stream source."""
+    return f"{store_dir.rstrip('/')}/{{{table}}}.parquet"
+
+
+def stream_sales_ingest(spark: SparkSession, store_dir: str) -> DataFrame:
+    out = output_dir(spark, store_dir, "stream_sales_ingest")
+    return sales.ingest_sales_lines(spark, table_files(store_dir, "invoice_line"), out)
+
+
+def stream_track_units(spark: SparkSession, store_dir: str) -> DataFrame:
+    out = output_dir(spark, store_dir, "stream_track_units")
+    return sales.track_units(spark, table_files(store_dir, "invoice_line"), out)
+
+
+def stream_last_purchase_upsert(spark: SparkSession, store_dir: str) -> DataFrame:
+    out = output_dir(spark, store_dir, "stream_last_purchase_upsert")
+    return sales.last_purchase(spark, table_files(store_dir, "invoice"), out)
+
+
+def stream_country_daily_revenue(spark: SparkSession, store_dir: str) -> DataFrame:
+    out = output_dir(spark, store_dir, "stream_country_daily_revenue")
+    return sales.country_daily_revenue(
+        spark, table_files(store_dir, "invoice_line"), table_files(store_dir, "invoice"), out
+    )
+
+
+def stream_late_invoice_windows(spark: SparkSession, store_dir: str) -> DataFrame:
+    out = output_dir(spark, store_dir, "stream_late_invoice_windows")
+    return sales.late_invoice_windows(spark, table_files(store_dir, "invoice"), out)

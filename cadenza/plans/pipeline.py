@@ -132,20 +132,24 @@ def quarantine_orphan_lines(store: Store, out: str) -> DataFrame:
     return orphans.sparkSession.read.parquet(path)
 
 
-def merge_batch(batch: DataFrame, out: str, name: str, key: str, batch_id: str) -> DataFrame:
+def merge_batch(batch: DataFrame, out: str, name: str, key: str | list[str], batch_id: str) -> DataFrame:
     """Upsert ``batch`` into the table ``<out>/<name>`` by ``key``; a later row replaces a stored one.
 
-    A batch id already committed is skipped, so replaying or restarting a
-    batch changes nothing.  Returns the table's content after the merge.
+    Keys compare NULL-safely, so a NULL key is a value of its own.  A batch id
+    already committed is skipped, so replaying or restarting a batch changes
+    nothing.  Returns the table's content after the merge.
     """
     spark = batch.sparkSession
+    keys = [key] if isinstance(key, str) else list(key)
     if not sink.is_committed(spark, out, name, tag=batch_id):
-        incoming = batch.dropDuplicates([key])
+        incoming = batch.dropDuplicates(keys)
         if sink.latest_commit(spark, out, name) is None:
             merged = incoming
         else:
             current = sink.read_published(spark, out, name)
-            merged = incoming.unionByName(current.join(incoming.select(key), key, "left_anti"))
+            replaced = incoming.select([F.col(k).alias(f"_new_{k}") for k in keys])
+            same = reduce(lambda a, b: a & b, [current[k].eqNullSafe(replaced[f"_new_{k}"]) for k in keys])
+            merged = incoming.unionByName(current.join(replaced, same, "left_anti"))
         sink.publish(merged, out, name, tag=batch_id)
     return sink.read_published(spark, out, name)
 
@@ -206,3 +210,25 @@ def store_analysis_run(store: Store, out: str, run_id: str = "default") -> DataF
     rows = [(name, sink.latest_commit(spark, base, name)["rows"])
             for name in ("duplicate_keys", "persist_cleaned_store", *ANALYSIS_REPORTS)]
     return _counts_frame(spark, rows, "report_name string, row_count bigint")
+
+
+# Reference SQL of the writing jobs' reports, for DuckDB over the raw tables.
+
+LOAD_RAW_STORE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows_read, "
+    f"COUNT(*) FILTER (WHERE {' OR '.join(c + ' IS NULL' for c in REQUIRED[t])}) AS rows_rejected, "
+    f"COUNT(*) FILTER (WHERE NOT ({' OR '.join(c + ' IS NULL' for c in REQUIRED[t])})) AS rows_written FROM {t}"
+    for t in TABLES
+)
+
+PERSIST_CLEANED_STORE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM (SELECT DISTINCT * FROM {t})" for t in TABLES
+)
+
+SALES_FACT_TABLE_SQL = """
+SELECT l.invoice_line_id, l.invoice_id, l.track_id, l.quantity, l.unit_price, i.invoice_date, i.customer_id,
+  i.billing_country, t.album_id, t.genre_id, t.unit_price AS list_price,
+  CAST(l.quantity * l.unit_price AS DECIMAL(38,2)) AS paid
+FROM (SELECT DISTINCT * FROM invoice_line) l JOIN invoice i ON i.invoice_id = l.invoice_id
+LEFT JOIN track t ON t.track_id = l.track_id
+"""
