@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.plans import affinity, approximate, cohorts, customers, pipeline, preparation, rankings, regions
+from cadenza.plans import affinity, approximate, cohorts, customers, models, pipeline, preparation, rankings, regions
 from cadenza.session import shared_dir
 from cadenza.sources.store import Store
 from cadenza.streaming import sales
@@ -293,6 +293,22 @@ def approx_monthly_active_customers(spark: SparkSession, store_dir: str) -> Data
     return approximate.approx_monthly_active_customers(open_store(spark, store_dir))
 
 
+def churn_propensity(spark: SparkSession, store_dir: str) -> DataFrame:
+    return models.churn_propensity(open_store(spark, store_dir))
+
+
+def clv_forecast(spark: SparkSession, store_dir: str) -> DataFrame:
+    return models.clv_forecast(open_store(spark, store_dir))
+
+
+def track_recommendations(spark: SparkSession, store_dir: str) -> DataFrame:
+    return models.track_recommendations(open_store(spark, store_dir))
+
+
+def customer_segments(spark: SparkSession, store_dir: str) -> DataFrame:
+    return models.customer_segments(open_store(spark, store_dir))
+
+
 def table_files(store_dir: str, table: str) -> str:
     """A path pattern matching one table's files in a store folder, usable as a stream source."""
     return f"{store_dir.rstrip('/')}/{{{table}}}.parquet"
