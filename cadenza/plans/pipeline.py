@@ -7,7 +7,7 @@ content, interrupted runs leave nothing visible, and no folder is deleted.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,6 +154,27 @@ def merge_batch(batch: DataFrame, out: str, name: str, key: str | list[str], bat
     return sink.read_published(spark, out, name)
 
 
+def typed(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with exactly the declared columns of ``table``, cast to their declared types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]])
+
+
+def incremental_sales_load(batches: Sequence[tuple[str, DataFrame, DataFrame]], out: str) -> DataFrame:
+    """Merge sales batches, in order, into typed ``invoice`` and ``invoice_line`` tables under ``out``.
+
+    Each batch is ``(batch_id, invoices, lines)``.  Invoices upsert by
+    ``invoice_id`` and lines by ``invoice_line_id`` (a later row replaces the
+    stored one); lines are kept even when their invoice is not loaded, so no
+    sale is lost to arrival order.  A batch id already merged into a table is
+    skipped, so replaying a batch or restarting the load after a failure
+    changes nothing.  Returns the line table after the last batch.
+    """
+    for batch_id, invoices, lines in batches:
+        merge_batch(typed(invoices, "invoice"), out, "invoice", "invoice_id", batch_id)
+        merge_batch(typed(lines, "invoice_line"), out, "invoice_line", "invoice_line_id", batch_id)
+    return sink.read_published(batches[0][1].sparkSession, out, "invoice_line")
+
+
 # The store's full analysis, in the order it runs: audits on the raw tables,
 # the cleaned store, then every report with its default parameters.
 ANALYSIS_REPORTS: dict[str, Callable[[Store], DataFrame]] = {
