@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from runtime
@@ -50,6 +52,11 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A single-machine session shares one file system with its tasks, so a
+        # fresh private folder is enough; clusters must name shared storage.
+        value = tempfile.mkdtemp(prefix="cadenza-shared-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at storage every executor can reach"

@@ -136,6 +136,14 @@ UNIQUE_FIRST_COLUMN = frozenset(
     {"invoice", "track", "album", "artist", "genre", "media_type", "employee", "playlist"}
 )
 
+# Tables whose repeated rows are whole copies of one another, with the column
+# every copy shares: deduplicating on it equals deduplicating on every column,
+# and lets the scan read only the columns a report uses.
+ROW_KEYS: dict[str, str] = {
+    "invoice_line": "invoice_line_id",
+    "store_customer": "customer_id",
+}
+
 # The key each table is audited on for repeated values. The playlist bridge is
 # audited on its track alone, as the store's own checks do.
 AUDIT_KEYS: dict[str, str] = {

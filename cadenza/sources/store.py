@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import cleaning
-from cadenza.sources.schemas import SCHEMAS, TABLES, UNIQUE_FIRST_COLUMN
+from cadenza.sources.schemas import ROW_KEYS, SCHEMAS, TABLES, UNIQUE_FIRST_COLUMN
 
 
 def read_table(spark: SparkSession, path: str, name: str, layout: str = "{name}.parquet") -> DataFrame:
@@ -37,12 +37,17 @@ def distinct_rows(name: str, df: DataFrame) -> DataFrame:
     """Remove exact repeated rows.
 
     Tables whose first column never repeats hold no repeated rows and are
-    passed through without a shuffle.  The others are deduplicated with a
-    hash aggregate on all columns: its map-side partial aggregation collapses
-    a hot group of copies before the shuffle.
+    passed through without a shuffle.  Tables whose copies share a key
+    (:data:`ROW_KEYS`) are deduplicated on that key alone, so the columns a
+    report does not use are pruned before the shuffle instead of being
+    compared; the rest are deduplicated on all columns.  Either way a hash
+    aggregate's map-side partial step collapses a hot group of copies before
+    the shuffle.
     """
     if name in UNIQUE_FIRST_COLUMN:
         return df
+    if name in ROW_KEYS:
+        return df.dropDuplicates([ROW_KEYS[name]])
     return df.distinct()
 
 
