@@ -4,6 +4,12 @@ Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
 the Greenwald-Khanna sketch behind ``percentile_approx``: both keep a fixed
 small state per group and merge map-side, so a hot group costs one sketch
 per task, never its rows.
+
+A sketch's error is relative only for large groups: with a handful of
+distinct values a single register collision is already a 10% error.  Groups
+whose estimate is below :data:`EXACT_BELOW` are therefore recounted exactly;
+their distinct values are few by construction, so the recount shuffles at
+most that many rows per group, and large (hot) groups keep the sketch.
 """
 
 from __future__ import annotations
@@ -18,17 +24,40 @@ from cadenza.sources.store import Store
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: error at most n / 10000 positions.
 QUANTILE_ACCURACY = 10000
+# Distinct-count estimates below this are replaced by exact counts.
+EXACT_BELOW = 1000
+
+
+def distinct_estimate(df: DataFrame, keys: list, value: str, name: str, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct non-NULL ``value`` per group of ``keys``: sketched, exact for small groups.
+
+    ``keys`` are column names or aliased columns; NULL keys form a group.
+    Returns the key columns and ``name`` (double).
+    """
+    grouped = df.select(*keys, value)
+    cols = grouped.columns[:-1]
+    est = grouped.groupBy(*cols).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select([F.col(c).alias(f"_s{i}") for i, c in enumerate(cols)])
+    in_small = [grouped[c].eqNullSafe(small[f"_s{i}"]) for i, c in enumerate(cols)]
+    exact = (
+        grouped.join(small, in_small, "left_semi")
+        .groupBy(*cols)
+        .agg(F.count_distinct(value).alias("_exact"))
+        .select([F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)] + ["_exact"])
+    )
+    same = [est[c].eqNullSafe(exact[f"_x{i}"]) for i, c in enumerate(cols)]
+    return est.join(exact, same, "left").select(
+        *[est[c] for c in cols], F.coalesce("_exact", "_est").cast("double").alias(name)
+    )
 
 
 def approx_distinct_buyers_per_track(store: Store) -> DataFrame:
     """Estimated distinct customers per sold track (lines without a header drop)."""
     store = store.cleaned()
-    return (
-        store.lines.select("invoice_id", "track_id")
-        .join(store.invoices.select("invoice_id", "customer_id"), "invoice_id")
-        .groupBy("track_id")
-        .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("approx_buyers"))
+    bought = store.lines.select("invoice_id", "track_id").join(
+        store.invoices.select("invoice_id", "customer_id"), "invoice_id"
     )
+    return distinct_estimate(bought, ["track_id"], "customer_id", "approx_buyers")
 
 
 def approx_heavy_hitter_tracks(store: Store, share: float = 0.01) -> DataFrame:
@@ -63,7 +92,9 @@ def approx_invoice_total_quantiles(store: Store) -> DataFrame:
 
 def approx_monthly_active_customers(store: Store) -> DataFrame:
     """Estimated distinct buying customers per calendar month and billing country."""
-    return (
-        store.cleaned().invoices.groupBy(month_start("invoice_date").alias("month"), "billing_country")
-        .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("approx_customers"))
+    return distinct_estimate(
+        store.cleaned().invoices,
+        [month_start("invoice_date").alias("month"), "billing_country"],
+        "customer_id",
+        "approx_customers",
     )
