@@ -71,3 +71,15 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
         .withColumn(name, F.col("_offset") + F.col("_n"))
         .drop("_part", "_n", "_offset")
     )
+
+
+def with_dense_rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
+    """``df`` with the dense rank of ``value`` (descending, NULL last) over all rows.
+
+    The distinct values are positioned with :func:`global_position` -- the
+    position of a distinct value in descending order is its dense rank -- and
+    joined back, so no window ever holds every row in one task.
+    """
+    values = df.select(value).distinct()
+    ranked = global_position(values, [F.col(value).desc()], name=name).withColumnRenamed(value, "_v")
+    return df.join(ranked, df[value].eqNullSafe(ranked["_v"])).drop("_v")
