@@ -23,6 +23,11 @@ def open_store(spark: SparkSession, store_dir: str) -> Store:
     return Store.read(spark, store_dir)
 
 
+def open_distinct_store(spark: SparkSession, store_dir: str) -> Store:
+    """The store under ``store_dir`` without repeated rows, deduplicated once and shared by all reports."""
+    return pipeline.deduplicated_store(spark, store_dir, output_dir(spark, store_dir, "deduplicated"))
+
+
 def output_dir(spark: SparkSession, store_dir: str, job: str) -> str:
     """Where a writing job keeps its output for one store: below the shared checkpoint folder."""
     source = os.path.abspath(store_dir) if "://" not in store_dir else store_dir
@@ -48,19 +53,19 @@ def missing_value_profile(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def fill_customer_nulls(spark: SparkSession, store_dir: str) -> DataFrame:
-    return preparation.fill_customer_nulls(open_store(spark, store_dir))
+    return preparation.fill_customer_nulls(open_distinct_store(spark, store_dir))
 
 
 def fill_employee_manager(spark: SparkSession, store_dir: str) -> DataFrame:
-    return preparation.fill_employee_manager(open_store(spark, store_dir))
+    return preparation.fill_employee_manager(open_distinct_store(spark, store_dir))
 
 
 def fill_track_composer(spark: SparkSession, store_dir: str) -> DataFrame:
-    return preparation.fill_track_composer(open_store(spark, store_dir))
+    return preparation.fill_track_composer(open_distinct_store(spark, store_dir))
 
 
 def add_album_release_year(spark: SparkSession, store_dir: str) -> DataFrame:
-    return preparation.add_album_release_year(open_store(spark, store_dir))
+    return preparation.add_album_release_year(open_distinct_store(spark, store_dir))
 
 
 def reference_check(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -73,191 +78,191 @@ def orphan_invoice_lines(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def invoice_total_reconciliation(spark: SparkSession, store_dir: str) -> DataFrame:
-    return preparation.invoice_total_reconciliation(open_store(spark, store_dir))
+    return preparation.invoice_total_reconciliation(open_distinct_store(spark, store_dir))
 
 
 def employee_reporting_chain(spark: SparkSession, store_dir: str) -> DataFrame:
-    return preparation.employee_reporting_chain(open_store(spark, store_dir))
+    return preparation.employee_reporting_chain(open_distinct_store(spark, store_dir))
 
 
 def top_tracks_sold_in_country(spark: SparkSession, store_dir: str) -> DataFrame:
-    return rankings.top_tracks_sold_in_country(open_store(spark, store_dir))
+    return rankings.top_tracks_sold_in_country(open_distinct_store(spark, store_dir))
 
 
 def top_tracks_within_country(spark: SparkSession, store_dir: str) -> DataFrame:
-    return rankings.top_tracks_within_country(open_store(spark, store_dir))
+    return rankings.top_tracks_within_country(open_distinct_store(spark, store_dir))
 
 
 def top_customers_per_country(spark: SparkSession, store_dir: str) -> DataFrame:
-    return rankings.top_customers_per_country(open_store(spark, store_dir))
+    return rankings.top_customers_per_country(open_distinct_store(spark, store_dir))
 
 
 def top_track_per_customer(spark: SparkSession, store_dir: str) -> DataFrame:
-    return rankings.top_track_per_customer(open_store(spark, store_dir))
+    return rankings.top_track_per_customer(open_distinct_store(spark, store_dir))
 
 
 def genre_sales_share(spark: SparkSession, store_dir: str) -> DataFrame:
-    return rankings.genre_sales_share(open_store(spark, store_dir))
+    return rankings.genre_sales_share(open_distinct_store(spark, store_dir))
 
 
 def genre_sales_rank(spark: SparkSession, store_dir: str) -> DataFrame:
-    return rankings.genre_sales_rank(open_store(spark, store_dir))
+    return rankings.genre_sales_rank(open_distinct_store(spark, store_dir))
 
 
 def top_albums(spark: SparkSession, store_dir: str) -> DataFrame:
-    return rankings.top_albums(open_store(spark, store_dir))
+    return rankings.top_albums(open_distinct_store(spark, store_dir))
 
 
 def top_albums_in_country(spark: SparkSession, store_dir: str) -> DataFrame:
-    return rankings.top_albums_in_country(open_store(spark, store_dir))
+    return rankings.top_albums_in_country(open_distinct_store(spark, store_dir))
 
 
 def top_genres_outside_country(spark: SparkSession, store_dir: str) -> DataFrame:
-    return rankings.top_genres_outside_country(open_store(spark, store_dir))
+    return rankings.top_genres_outside_country(open_distinct_store(spark, store_dir))
 
 
 def artist_sales_share(spark: SparkSession, store_dir: str) -> DataFrame:
-    return rankings.artist_sales_share(open_store(spark, store_dir))
+    return rankings.artist_sales_share(open_distinct_store(spark, store_dir))
 
 
 def genre_share_by_country(spark: SparkSession, store_dir: str) -> DataFrame:
-    return rankings.genre_share_by_country(open_store(spark, store_dir))
+    return rankings.genre_share_by_country(open_distinct_store(spark, store_dir))
 
 
 def churn_rate(spark: SparkSession, store_dir: str) -> DataFrame:
-    return customers.churn_rate(open_store(spark, store_dir))
+    return customers.churn_rate(open_distinct_store(spark, store_dir))
 
 
 def multi_genre_customers(spark: SparkSession, store_dir: str) -> DataFrame:
-    return customers.multi_genre_customers(open_store(spark, store_dir))
+    return customers.multi_genre_customers(open_distinct_store(spark, store_dir))
 
 
 def inactive_customer_invoices(spark: SparkSession, store_dir: str) -> DataFrame:
-    return customers.inactive_customer_invoices(open_store(spark, store_dir))
+    return customers.inactive_customer_invoices(open_distinct_store(spark, store_dir))
 
 
 def customer_lifetime_value(spark: SparkSession, store_dir: str) -> DataFrame:
-    return customers.customer_lifetime_value(open_store(spark, store_dir))
+    return customers.customer_lifetime_value(open_distinct_store(spark, store_dir))
 
 
 def dormant_customers(spark: SparkSession, store_dir: str) -> DataFrame:
-    return customers.dormant_customers(open_store(spark, store_dir))
+    return customers.dormant_customers(open_distinct_store(spark, store_dir))
 
 
 def customer_rfm(spark: SparkSession, store_dir: str) -> DataFrame:
-    return customers.customer_rfm(open_store(spark, store_dir))
+    return customers.customer_rfm(open_distinct_store(spark, store_dir))
 
 
 def purchase_frequency(spark: SparkSession, store_dir: str) -> DataFrame:
-    return customers.purchase_frequency(open_store(spark, store_dir))
+    return customers.purchase_frequency(open_distinct_store(spark, store_dir))
 
 
 def acquisition_cohort_retention(spark: SparkSession, store_dir: str) -> DataFrame:
-    return customers.acquisition_cohort_retention(open_store(spark, store_dir))
+    return customers.acquisition_cohort_retention(open_distinct_store(spark, store_dir))
 
 
 def customer_value_profile(spark: SparkSession, store_dir: str) -> DataFrame:
-    return customers.customer_value_profile(open_store(spark, store_dir))
+    return customers.customer_value_profile(open_distinct_store(spark, store_dir))
 
 
 def support_rep_revenue(spark: SparkSession, store_dir: str) -> DataFrame:
-    return customers.support_rep_revenue(open_store(spark, store_dir))
+    return customers.support_rep_revenue(open_distinct_store(spark, store_dir))
 
 
 def cohort_membership(spark: SparkSession, store_dir: str) -> DataFrame:
-    return cohorts.cohort_membership(open_store(spark, store_dir))
+    return cohorts.cohort_membership(open_distinct_store(spark, store_dir))
 
 
 def lapsed_cohort_spend(spark: SparkSession, store_dir: str) -> DataFrame:
-    return cohorts.lapsed_cohort_spend(open_store(spark, store_dir))
+    return cohorts.lapsed_cohort_spend(open_distinct_store(spark, store_dir))
 
 
 def recent_cohort_spend(spark: SparkSession, store_dir: str) -> DataFrame:
-    return cohorts.recent_cohort_spend(open_store(spark, store_dir))
+    return cohorts.recent_cohort_spend(open_distinct_store(spark, store_dir))
 
 
 def lapsed_cohort_units(spark: SparkSession, store_dir: str) -> DataFrame:
-    return cohorts.lapsed_cohort_units(open_store(spark, store_dir))
+    return cohorts.lapsed_cohort_units(open_distinct_store(spark, store_dir))
 
 
 def recent_cohort_units(spark: SparkSession, store_dir: str) -> DataFrame:
-    return cohorts.recent_cohort_units(open_store(spark, store_dir))
+    return cohorts.recent_cohort_units(open_distinct_store(spark, store_dir))
 
 
 def lapsed_cohort_top_track(spark: SparkSession, store_dir: str) -> DataFrame:
-    return cohorts.lapsed_cohort_top_track(open_store(spark, store_dir))
+    return cohorts.lapsed_cohort_top_track(open_distinct_store(spark, store_dir))
 
 
 def recent_cohort_top_track(spark: SparkSession, store_dir: str) -> DataFrame:
-    return cohorts.recent_cohort_top_track(open_store(spark, store_dir))
+    return cohorts.recent_cohort_top_track(open_distinct_store(spark, store_dir))
 
 
 def cohort_behavior_summary(spark: SparkSession, store_dir: str) -> DataFrame:
-    return cohorts.cohort_behavior_summary(open_store(spark, store_dir))
+    return cohorts.cohort_behavior_summary(open_distinct_store(spark, store_dir))
 
 
 def track_pairs(spark: SparkSession, store_dir: str) -> DataFrame:
-    return affinity.track_pairs(open_store(spark, store_dir))
+    return affinity.track_pairs(open_distinct_store(spark, store_dir))
 
 
 def album_pairs(spark: SparkSession, store_dir: str) -> DataFrame:
-    return affinity.album_pairs(open_store(spark, store_dir))
+    return affinity.album_pairs(open_distinct_store(spark, store_dir))
 
 
 def album_pairs_canonical(spark: SparkSession, store_dir: str) -> DataFrame:
-    return affinity.album_pairs_canonical(open_store(spark, store_dir))
+    return affinity.album_pairs_canonical(open_distinct_store(spark, store_dir))
 
 
 def genre_pairs(spark: SparkSession, store_dir: str) -> DataFrame:
-    return affinity.genre_pairs(open_store(spark, store_dir))
+    return affinity.genre_pairs(open_distinct_store(spark, store_dir))
 
 
 def artist_pairs(spark: SparkSession, store_dir: str) -> DataFrame:
-    return affinity.artist_pairs(open_store(spark, store_dir))
+    return affinity.artist_pairs(open_distinct_store(spark, store_dir))
 
 
 def frequently_bought_with(spark: SparkSession, store_dir: str) -> DataFrame:
-    return affinity.frequently_bought_with(open_store(spark, store_dir))
+    return affinity.frequently_bought_with(open_distinct_store(spark, store_dir))
 
 
 def track_copurchase_components(spark: SparkSession, store_dir: str) -> DataFrame:
-    return affinity.track_copurchase_components(open_store(spark, store_dir))
+    return affinity.track_copurchase_components(open_distinct_store(spark, store_dir))
 
 
 def track_copurchase_rank(spark: SparkSession, store_dir: str) -> DataFrame:
-    return affinity.track_copurchase_rank(open_store(spark, store_dir))
+    return affinity.track_copurchase_rank(open_distinct_store(spark, store_dir))
 
 
 def customer_sales_by_country(spark: SparkSession, store_dir: str) -> DataFrame:
-    return regions.customer_sales_by_country(open_store(spark, store_dir))
+    return regions.customer_sales_by_country(open_distinct_store(spark, store_dir))
 
 
 def churn_by_country(spark: SparkSession, store_dir: str) -> DataFrame:
-    return regions.churn_by_country(open_store(spark, store_dir))
+    return regions.churn_by_country(open_distinct_store(spark, store_dir))
 
 
 def true_churn_by_country(spark: SparkSession, store_dir: str) -> DataFrame:
-    return regions.true_churn_by_country(open_store(spark, store_dir))
+    return regions.true_churn_by_country(open_distinct_store(spark, store_dir))
 
 
 def country_customer_summary(spark: SparkSession, store_dir: str) -> DataFrame:
-    return regions.country_customer_summary(open_store(spark, store_dir))
+    return regions.country_customer_summary(open_distinct_store(spark, store_dir))
 
 
 def revenue_by_location(spark: SparkSession, store_dir: str) -> DataFrame:
-    return regions.revenue_by_location(open_store(spark, store_dir))
+    return regions.revenue_by_location(open_distinct_store(spark, store_dir))
 
 
 def spend_risk_by_location(spark: SparkSession, store_dir: str) -> DataFrame:
-    return regions.spend_risk_by_location(open_store(spark, store_dir))
+    return regions.spend_risk_by_location(open_distinct_store(spark, store_dir))
 
 
 def spend_risk_by_product(spark: SparkSession, store_dir: str) -> DataFrame:
-    return regions.spend_risk_by_product(open_store(spark, store_dir))
+    return regions.spend_risk_by_product(open_distinct_store(spark, store_dir))
 
 
 def monthly_revenue_by_country(spark: SparkSession, store_dir: str) -> DataFrame:
-    return regions.monthly_revenue_by_country(open_store(spark, store_dir))
+    return regions.monthly_revenue_by_country(open_distinct_store(spark, store_dir))
 
 
 def load_raw_store(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -278,35 +283,35 @@ def store_analysis_run(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def approx_distinct_buyers_per_track(spark: SparkSession, store_dir: str) -> DataFrame:
-    return approximate.approx_distinct_buyers_per_track(open_store(spark, store_dir))
+    return approximate.approx_distinct_buyers_per_track(open_distinct_store(spark, store_dir))
 
 
 def approx_heavy_hitter_tracks(spark: SparkSession, store_dir: str) -> DataFrame:
-    return approximate.approx_heavy_hitter_tracks(open_store(spark, store_dir))
+    return approximate.approx_heavy_hitter_tracks(open_distinct_store(spark, store_dir))
 
 
 def approx_invoice_total_quantiles(spark: SparkSession, store_dir: str) -> DataFrame:
-    return approximate.approx_invoice_total_quantiles(open_store(spark, store_dir))
+    return approximate.approx_invoice_total_quantiles(open_distinct_store(spark, store_dir))
 
 
 def approx_monthly_active_customers(spark: SparkSession, store_dir: str) -> DataFrame:
-    return approximate.approx_monthly_active_customers(open_store(spark, store_dir))
+    return approximate.approx_monthly_active_customers(open_distinct_store(spark, store_dir))
 
 
 def churn_propensity(spark: SparkSession, store_dir: str) -> DataFrame:
-    return models.churn_propensity(open_store(spark, store_dir))
+    return models.churn_propensity(open_distinct_store(spark, store_dir))
 
 
 def clv_forecast(spark: SparkSession, store_dir: str) -> DataFrame:
-    return models.clv_forecast(open_store(spark, store_dir))
+    return models.clv_forecast(open_distinct_store(spark, store_dir))
 
 
 def track_recommendations(spark: SparkSession, store_dir: str) -> DataFrame:
-    return models.track_recommendations(open_store(spark, store_dir))
+    return models.track_recommendations(open_distinct_store(spark, store_dir))
 
 
 def customer_segments(spark: SparkSession, store_dir: str) -> DataFrame:
-    return models.customer_segments(open_store(spark, store_dir))
+    return models.customer_segments(open_distinct_store(spark, store_dir))
 
 
 def table_files(store_dir: str, table: str) -> str:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from cadenza.functions.expressions import money, paid_amount
 from cadenza.plans import affinity, cohorts, customers, preparation, rankings, regions
 from cadenza.sources import sink
-from cadenza.sources.schemas import REQUIRED, SCHEMAS, TABLES
-from cadenza.sources.store import Store
+from cadenza.sources.schemas import REQUIRED, SCHEMAS, TABLES, UNIQUE_FIRST_COLUMN
+from cadenza.sources.store import Store, distinct_rows
 
 
 def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -92,6 +92,46 @@ def read_cleaned_store(spark: SparkSession, out: str) -> Store:
     return Store({t: (lambda t=t: sink.read_published(spark, out, t)) for t in TABLES}, state="cleaned")
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the paths, sizes and modification times of the files under ``path``.
+
+    Read through the file listing only (file contents are never loaded), so
+    it changes whenever a file is added, replaced or removed.
+    """
+    entries = spark.read.format("binaryFile").load(path).select(
+        F.concat_ws("|", "path", F.col("modificationTime").cast("string"), F.col("length").cast("string")).alias("e")
+    )
+    return entries.agg(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list("e"))), 256)).first()[0]
+
+
+def deduplicated_store(spark: SparkSession, store_dir: str, out: str, layout: str = "{name}.parquet") -> Store:
+    """The store with repeated rows removed, deduplicating each table at most once per version of its files.
+
+    Removing copies costs a full shuffle of a table, so the tables that may
+    hold copies are deduplicated once, published under ``out`` tagged with a
+    fingerprint of their input files, and read from there by every later
+    report until the files change.  Tables whose first column never repeats
+    are read as they are.  Returns a store in the ``distinct`` state, so
+    reports still apply the cleaning fills on top.
+    """
+    raw = Store.read(spark, store_dir, layout)
+
+    def load(table: str) -> DataFrame:
+        if table in UNIQUE_FIRST_COLUMN:
+            return raw[table]
+        source = f"{store_dir.rstrip('/')}/{layout.format(name=table)}"
+        tag = files_fingerprint(spark, source)
+        hit = (
+            sink.commits(spark, out, table).where(F.col("tag") == tag)
+            .orderBy(F.col("committed_at").desc(), F.col("attempt").desc()).limit(1).collect()
+        )
+        if hit:
+            return spark.read.parquet(f"{out.rstrip('/')}/{table}/{hit[0]['attempt']}")
+        return spark.read.parquet(sink.publish(distinct_rows(table, raw[table]), out, table, tag=tag, count=False))
+
+    return Store({t: (lambda t=t: load(t)) for t in TABLES}, state="distinct")
+
+
 def sales_fact(store: Store) -> DataFrame:
     """One row per distinct line with a header, with invoice and product attributes."""
     store = store.distinct()
