@@ -17,7 +17,7 @@ from cadenza.functions.expressions import money, paid_amount
 from cadenza.plans import affinity, cohorts, customers, preparation, rankings, regions
 from cadenza.sources import sink
 from cadenza.sources.schemas import REQUIRED, SCHEMAS, TABLES, UNIQUE_FIRST_COLUMN
-from cadenza.sources.store import Store, distinct_rows
+from cadenza.sources.store import Store
 
 
 def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -127,7 +127,9 @@ def deduplicated_store(spark: SparkSession, store_dir: str, out: str, layout: st
         )
         if hit:
             return spark.read.parquet(f"{out.rstrip('/')}/{table}/{hit[0]['attempt']}")
-        return spark.read.parquet(sink.publish(distinct_rows(table, raw[table]), out, table, tag=tag, count=False))
+        # The copy keeps every column, so a plain distinct (a hash aggregate on
+        # all columns) is the cheapest way to drop the copies.
+        return spark.read.parquet(sink.publish(raw[table].distinct(), out, table, tag=tag, count=False))
 
     return Store({t: (lambda t=t: load(t)) for t in TABLES}, state="distinct")
 
