@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -52,7 +53,7 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value and spark.sparkContext.master.startswith("local"):
+    if not value and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         # A single-machine session shares one file system with its tasks, so a
         # fresh private folder is enough; clusters must name shared storage.
         value = tempfile.mkdtemp(prefix="cadenza-shared-")
