@@ -44,7 +44,9 @@ class CodeModel:
 
 
 def _distance(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(codes ^ code).sum(1, dtype=np.int64)
+    """Differing bits between a code and each of many, 64 at a time."""
+    differing = np.bitwise_count(codes.view(np.uint64) ^ code.view(np.uint64))
+    return sum(differing[:, i].astype(np.int16) for i in range(differing.shape[1]))
 
 
 def _learn_rotation(wide: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
