@@ -19,6 +19,7 @@ from cadenza.llm import (
     nearest,
     packing,
     quality,
+    repeats,
     simhash,
     toxicity,
     url_rules,
@@ -132,3 +133,13 @@ def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, among all others."""
     vectors = read(spark, corpus_dir, "embeddings")
     return nearest.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    found = repeats.remove_repeats(read(spark, corpus_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["length"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
