@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.storage import saved
+
 GRAM = 16
 SLICE = 1 << 18
 BASE = 0x9E3779B97F4A7C15
@@ -50,7 +52,7 @@ def _slices(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def _phrases(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per slice: its place, and first start, number of starts, core hash and whole hash of its phrases."""
-    window = (length - GRAM) * 2 // 3
+    window = (length - GRAM) * 3 // 4
     for at, data in _slices(text, length):
         hasher, starts = _Hasher(data), len(data) - length + 1
         grams = np.arange(starts + window - 1)
@@ -81,7 +83,7 @@ def _packed(text: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor(level=6).compress
         return pa.array([compress((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in texts], pa.binary())
 
     return pack(text)
@@ -150,13 +152,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     length.  ``length`` must be at least 32.
     """
     key = F.xxhash64(id_col, text_col).alias("key")
-    phrases = _parse(docs.select(key, F.col(text_col).alias("text")), length).checkpoint()
+    # Parsed twice: that costs less than storing every phrase.
+    phrases = _parse(docs.select(key, F.col(text_col).alias("text")), length)
     again = phrases.groupBy("core").agg(F.count("*").alias("cores")).where("cores > 1").select("core")
-    repeated = phrases.join(again, "core").checkpoint()
+    repeated = saved(phrases.join(again, "core"))
     # Phrases that are equal as a whole are one class; its smallest member speaks for it.
-    classes = repeated.groupBy("core", "whole").agg(
+    classes = saved(repeated.groupBy("core", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "first", "n")).alias("one")
-    ).checkpoint()
+    ))
     mixed = classes.groupBy("core").agg(F.count("*").alias("classes")).where("classes > 1").select("core")
     settled = repeated.join(classes.where("copies > 1").select("core", "whole"), ["core", "whole"]).select("key", "first", "n")
 
@@ -164,7 +167,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.collect_list(F.struct("one.first", "one.n", "core", "copies")).alias("phrases")
     )
     texts = docs.select(key, _packed(text_col).alias("packed"))
-    starts = _single_starts(texts.join(open_phrases, F.col("key") == F.col("_key")), length).checkpoint()
+    starts = saved(_single_starts(texts.join(open_phrases, F.col("key") == F.col("_key")), length))
     common = starts.groupBy("hash").agg(F.sum("copies").alias("all")).where("all > 1").select("hash")
     single = starts.where("copies = 1").join(common, "hash").select("key", "first", F.lit(1).alias("n"))
 
