@@ -6,7 +6,8 @@ wherever they occur.  All substrings of the wanted length that begin in one
 phrase share its ``core``, and only phrases whose core occurs again go on.
 They are first compared whole, which settles the inside of long repeats in
 one step per phrase.  Where phrases share a core but not all of their
-surroundings, at the ends of repeats, each start is compared by itself.
+surroundings, at the ends of repeats, they are cut into shorter runs of starts
+and compared again, down to single starts.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from cadenza.llm.storage import saved
 
 GRAM = 16
 SLICE = 1 << 18
+STEPS = (16, 1)
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -50,28 +52,35 @@ def _slices(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
         yield at, data[at : at + SLICE + length - 1]
 
 
-def _phrases(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per slice: its place, and first start, number of starts, core hash and whole hash of its phrases."""
+def _phrases(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First start, number of starts and phrase break of every phrase of a slice."""
     window = (length - GRAM) * 3 // 4
-    for at, data in _slices(text, length):
-        hasher, starts = _Hasher(data), len(data) - length + 1
-        grams = np.arange(starts + window - 1)
-        least = hasher.of(grams, grams + GRAM)
-        # The place rides in the low bits, so the smallest value names the last smallest hash.
-        least = (least & ~np.uint64((1 << 20) - 1)) | ((1 << 20) - 1 - grams).astype(np.uint64)
-        width = 1
-        while width < window:
-            step = min(width, window - width)
-            least = np.minimum(least[:-step], least[step:])
-            width += step
-        breaks = (1 << 20) - 1 - (least & np.uint64((1 << 20) - 1)).astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], breaks[1:] != breaks[:-1]]))
-        count = np.diff(np.append(first, starts))
-        core = breaks[first]
-        whole = hasher.of(first, first + count - 1 + length)
-        # Equal bytes must also be parsed alike to count as the same phrase.
-        whole = (whole ^ (core - first).astype(np.uint64)) * np.uint64(BASE)
-        yield at, first, count, hasher.of(core, core + length - window + 1), whole
+    hasher, starts = _Hasher(data), len(data) - length + 1
+    grams = np.arange(starts + window - 1)
+    least = hasher.of(grams, grams + GRAM)
+    # The place rides in the low bits, so the smallest value names the last smallest hash.
+    least = (least & ~np.uint64((1 << 20) - 1)) | ((1 << 20) - 1 - grams).astype(np.uint64)
+    width = 1
+    while width < window:
+        step = min(width, window - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    breaks = (1 << 20) - 1 - (least & np.uint64((1 << 20) - 1)).astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], breaks[1:] != breaks[:-1]]))
+    return first, np.diff(np.append(first, starts)), breaks[first]
+
+
+def _runs(data: np.ndarray, length: int, first: np.ndarray, n: np.ndarray, at: np.ndarray, low: np.ndarray, step: int):
+    """Hashes of runs of starts: of the bytes that all starts a run could have share, and of all its bytes.
+
+    A run belongs to the phrase break ``at``; it can hold the ``step`` starts
+    that lie ``low`` to ``low + step - 1`` bytes before it.
+    """
+    hasher = _Hasher(data)
+    core = hasher.of(at - low, at - low - step + 1 + length)
+    # Equal bytes must also lie alike around their phrase break to count as the same run.
+    whole = hasher.of(first, first + n - 1 + length) ^ (at - first).astype(np.uint64)
+    return core, whole * np.uint64(BASE)
 
 
 def _bytes(value: pa.Scalar) -> bytes:
@@ -97,48 +106,72 @@ def _batch(columns: dict[str, list[np.ndarray]], kinds: dict[str, pa.DataType])
     return pa.RecordBatch.from_arrays(arrays, list(kinds))
 
 
+RUN = {"key": pa.int64(), "first": pa.int64(), "n": pa.int32(), "at": pa.int64(), "core": pa.int64(), "whole": pa.int64(), "copies": pa.int64()}
+RUN_SCHEMA = "key long, first long, n int, at long, core long, whole long, copies long"
+
+
 def _parse(docs: DataFrame, length: int) -> DataFrame:
-    kinds = {"key": pa.int64(), "first": pa.int64(), "n": pa.int32(), "core": pa.int64(), "whole": pa.int64()}
+    """The starts of every text in runs, one for each phrase."""
+    window = (length - GRAM) * 3 // 4
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = {name: [] for name in kinds}
-                for key, text in zip(*(c.slice(at, 500) for c in batch.columns)):
-                    data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-                    for place, first, n, core, whole in _phrases(data, length):
-                        values = (np.full(len(first), key.as_py()), first + place, n, core.view(np.int64), whole.view(np.int64))
+            for row in range(0, batch.num_rows, 500):
+                rows = {name: [] for name in RUN}
+                for key, text in zip(*(c.slice(row, 500) for c in batch.columns)):
+                    for place, data in _slices((text.as_py() or "").encode("utf-8", "surrogatepass"), length):
+                        first, n, at = _phrases(data, length)
+                        core, whole = _runs(data, length, first, n, at, np.zeros_like(at), window)
+                        one = np.ones(len(first), np.int64)
+                        values = one * key.as_py(), first + place, n, at + place, core.view(np.int64), whole.view(np.int64), one
                         for column, value in zip(rows.values(), values):
                             column.append(value)
-                yield _batch(rows, kinds)
+                yield _batch(rows, RUN)
 
-    return docs.select("key", "text").mapInArrow(parse, "key long, first long, n int, core long, whole long")
+    return docs.select("key", "text").mapInArrow(parse, RUN_SCHEMA)
 
 
-def _single_starts(texts: DataFrame, length: int) -> DataFrame:
-    """One row for every start in the phrases listed with a text: its hash, and how many texts it stands for."""
-    kinds = {"key": pa.int64(), "first": pa.int64(), "hash": pa.int64(), "copies": pa.int64()}
+def _cut_runs(texts: DataFrame, length: int, step: int) -> DataFrame:
+    """The runs listed with each text, cut into runs of up to ``step`` starts at fixed distances from the phrase break."""
 
-    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                rows = {name: [] for name in kinds}
-                phrases = batch.column("phrases")[row].values
-                first, n, core, copies = (phrases.field(i).to_numpy() for i in range(4))
-                for at, data in _slices(_bytes(batch.column("packed")[row]), length):
-                    here = np.flatnonzero((first >= at) & (first < at + SLICE))
-                    which = np.repeat(here, n[here])
-                    if len(which):
-                        start = first[which] - at + np.arange(len(which)) - np.repeat(np.cumsum(n[here]) - n[here], n[here])
-                        value = _Hasher(data).of(start, start + length) ^ core[which].view(np.uint64)
-                        rows["key"].append(np.full(len(which), batch.column("key")[row].as_py()))
-                        rows["first"].append(start + at)
-                        rows["hash"].append(value.view(np.int64))
-                        rows["copies"].append(copies[which])
+                rows = {name: [] for name in RUN}
+                runs = batch.column("runs")[row].values
+                first, n, at, copies = (runs.field(i).to_numpy() for i in range(4))
+                for place, data in _slices(_bytes(batch.column("packed")[row]), length):
+                    here = np.flatnonzero((first >= place) & (first < place + SLICE))
+                    run = np.repeat(here, n[here])
+                    if len(run):
+                        start = first[run] - place + np.arange(len(run)) - np.repeat(np.cumsum(n[here]) - n[here], n[here])
+                        low = (at[run] - place - start) // step * step
+                        new = np.flatnonzero(np.concatenate([[True], (run[1:] != run[:-1]) | (low[1:] != low[:-1])]))
+                        size, start, low, run = np.diff(np.append(new, len(run))), start[new], low[new], run[new]
+                        core, whole = _runs(data, length, start, size, at[run] - place, low, step)
+                        key = np.full(len(run), batch.column("key")[row].as_py())
+                        values = key, start + place, size, at[run], core.view(np.int64), whole.view(np.int64), copies[run]
+                        for column, value in zip(rows.values(), values):
+                            column.append(value)
                 if rows["key"]:
-                    yield _batch(rows, kinds)
+                    yield _batch(rows, RUN)
+
+    return texts.select("key", "packed", "runs").mapInArrow(cut, RUN_SCHEMA)
 
-    return texts.select("key", "packed", "phrases").mapInArrow(unfold, "key long, first long, hash long, copies long")
+
+def _compare(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs whose every start is repeated, and those to compare in shorter runs (one of each kind)."""
+    again = runs.groupBy("core").agg(F.sum("copies").alias("all")).where("all > 1").select("core")
+    repeated = saved(runs.join(again, "core"))
+    kinds = saved(repeated.groupBy("core", "whole").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct("key", "first", "n", "at")).alias("one")
+    ))
+    mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
+    settled = repeated.join(kinds.where("copies > 1").select("core", "whole"), ["core", "whole"])
+    unsettled = kinds.join(mixed, "core").groupBy(F.col("one.key").alias("_key")).agg(
+        F.collect_list(F.struct("one.first", "one.n", "one.at", "copies")).alias("runs")
+    )
+    return settled.select("key", "first", "n"), unsettled
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
@@ -152,26 +185,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     length.  ``length`` must be at least 32.
     """
     key = F.xxhash64(id_col, text_col).alias("key")
-    # Parsed twice: that costs less than storing every phrase.
-    phrases = _parse(docs.select(key, F.col(text_col).alias("text")), length)
-    again = phrases.groupBy("core").agg(F.count("*").alias("cores")).where("cores > 1").select("core")
-    repeated = saved(phrases.join(again, "core"))
-    # Phrases that are equal as a whole are one class; its smallest member speaks for it.
-    classes = saved(repeated.groupBy("core", "whole").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "first", "n")).alias("one")
-    ))
-    mixed = classes.groupBy("core").agg(F.count("*").alias("classes")).where("classes > 1").select("core")
-    settled = repeated.join(classes.where("copies > 1").select("core", "whole"), ["core", "whole"]).select("key", "first", "n")
-
-    open_phrases = classes.join(mixed, "core").groupBy(F.col("one.key").alias("_key")).agg(
-        F.collect_list(F.struct("one.first", "one.n", "core", "copies")).alias("phrases")
-    )
     texts = docs.select(key, _packed(text_col).alias("packed"))
-    starts = saved(_single_starts(texts.join(open_phrases, F.col("key") == F.col("_key")), length))
-    common = starts.groupBy("hash").agg(F.sum("copies").alias("all")).where("all > 1").select("hash")
-    single = starts.where("copies = 1").join(common, "hash").select("key", "first", F.lit(1).alias("n"))
-
-    found = settled.union(single).groupBy(F.col("key").alias("_key")).agg(
+    # Parsed once for each use: that costs less than storing every phrase.
+    settled, unsettled = _compare(_parse(docs.select(key, F.col(text_col).alias("text")), length))
+    for step in STEPS:
+        runs = _cut_runs(texts.join(unsettled, F.col("key") == F.col("_key")), length, step)
+        more, unsettled = _compare(saved(runs))
+        settled = settled.union(more)
+
+    found = settled.groupBy(F.col("key").alias("_key")).agg(
         F.collect_list(F.struct("first", "n")).alias("starts")
     )
     whole = docs.select(F.col(id_col).alias("_id"), key, _packed(text_col).alias("packed"))
