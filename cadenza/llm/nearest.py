@@ -38,6 +38,10 @@ class CodeModel:
         rest = np.sqrt(np.maximum(0, self.norm**2 - (vectors**2).sum(1)))
         return np.hstack([vectors, rest[:, None]])
 
+    def query_codes(self, vectors: np.ndarray) -> np.ndarray:
+        """Codes of queries: for them the extra coordinate is zero, so it leaves their inner products alone."""
+        return self.codes(np.hstack([vectors, np.zeros((len(vectors), 1))]))
+
     def codes(self, wide: np.ndarray) -> np.ndarray:
         """Codes as 16-bit substrings."""
         return np.packbits(wide @ self.rotation > 0, axis=1).view(np.uint16)
@@ -72,11 +76,11 @@ def fit_codes(sample: np.ndarray, norm: float, k: int, found: float = 0.98, quer
     while sum(t.shape[1] for t in turns) < BITS:
         turns.append(_learn_rotation(wide, len(turns)))
     model = CodeModel(np.hstack(turns)[:, :BITS], norm, BITS)
-    codes, distances = model.codes(wide), []
+    codes, asked, distances = model.codes(wide), model.query_codes(sample[:queries]), []
     for i in range(min(queries, len(sample)) if len(sample) > k + 1 else 0):
         score = sample @ sample[i]
         score[i] = -np.inf
-        distances.append(_distance(codes[np.argpartition(-score, k)[:k]], codes[i]))
+        distances.append(_distance(codes[np.argpartition(-score, k)[:k]], asked[i]))
     radius = int(np.ceil(np.quantile(np.concatenate(distances), found))) if distances else BITS
     return CodeModel(model.rotation, norm, radius)
 
@@ -176,9 +180,7 @@ def nearest_vectors(
         out = []
         if len(here) and len(there):
             index, (ids, asked_vectors) = _Index(model, *_arrays(here)), _arrays(there)
-            # A query has no room left for the extra coordinate: it does not change the order of its scores.
-            codes = model.codes(np.hstack([asked_vectors, np.zeros((len(ids), 1))]))
-            for query_id, query, code in zip(ids, asked_vectors, codes):
+            for query_id, query, code in zip(ids, asked_vectors, model.query_codes(asked_vectors)):
                 found, score = index.nearest(query_id, query, code, k)
                 out.append((np.full(len(found), query_id), found, score))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
