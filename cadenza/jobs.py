@@ -1,8 +1,10 @@
 """Every report as a job over a store folder: ``job(spark, store_dir) -> DataFrame``.
 
 Each job reads the eleven extracts under ``store_dir`` (``<table>.parquet``) and
-runs one report with the store's default parameters.  Jobs stay lazy: the
-caller's action (write, count, collect) runs the plan.
+runs one report with the store's default parameters.  The caller's action
+(write, count, collect) runs the report's plan.  Building a job already lists
+the input files and reads the log of deduplicated copies, writes such a copy
+for files not seen before, and runs the rounds of iterative reports.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.plans import affinity, approximate, cohorts, customers, models, pipeline, preparation, rankings, regions
 from cadenza.session import shared_dir
+from cadenza.sources.schemas import TABLES
 from cadenza.sources.store import Store
 from cadenza.streaming import sales
 
@@ -279,7 +282,10 @@ def sales_fact_table(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def store_analysis_run(spark: SparkSession, store_dir: str) -> DataFrame:
     out = output_dir(spark, store_dir, "store_analysis_run")
-    return pipeline.store_analysis_run(open_store(spark, store_dir), out)
+    files = [f"{store_dir.rstrip('/')}/{table}.parquet" for table in TABLES]
+    # Changed extracts are another run; the same ones complete a run that stopped.
+    run_id = pipeline.files_fingerprint(spark, files)
+    return pipeline.store_analysis_run(open_store(spark, store_dir), out, run_id)
 
 
 def approx_distinct_buyers_per_track(spark: SparkSession, store_dir: str) -> DataFrame:

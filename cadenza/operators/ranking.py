@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import shared_dir
+
 
 def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str | None = None) -> DataFrame:
@@ -52,12 +54,14 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     Rows are range-partitioned on the order (a sampled, balanced shuffle); the
     per-partition row counts -- one row per partition -- give each partition's
     offset, and a row's position is its offset plus its number inside the
-    partition.  ``order`` must be total (end it with a unique key) so equal
+    partition.  The partitioned rows are checkpointed with their partition
+    number, because another run of the shuffle could draw other boundaries.  ``order`` must be total (end it with a unique key) so equal
     keys never straddle partitions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    shared_dir(spark)
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",

@@ -1,15 +1,10 @@
 """Approximate reach, quantile and heavy-hitter reports for very large stores.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-the Greenwald-Khanna sketch behind ``percentile_approx``: both keep a fixed
-small state per group and merge map-side, so a hot group costs one sketch
-per task, never its rows.
-
-A sketch's error is relative only for large groups: with a handful of
-distinct values a single register collision is already a 10% error.  Groups
-whose estimate is below :data:`EXACT_BELOW` are therefore recounted exactly;
-their distinct values are few by construction, so the recount shuffles at
-most that many rows per group, and large (hot) groups keep the sketch.
+Distinct counts use HyperLogLog sketches and quantiles the Greenwald-Khanna
+sketch behind ``percentile_approx``; both merge map-side, so a hot group costs
+one sketch per task, never its rows.  A distinct-count sketch starts as a list
+of the values' hashes and takes its full size only as a group grows, so small
+groups are counted almost exactly in a few bytes.
 """
 
 from __future__ import annotations
@@ -20,35 +15,20 @@ from pyspark.sql import functions as F
 from cadenza.functions.expressions import month_start
 from cadenza.sources.store import Store
 
-# Relative standard deviation of the distinct-count sketch (1%; the reports promise 5%).
-DISTINCT_RSD = 0.01
+# Log2 of the sketch's registers: a relative standard deviation below 1% (the reports promise 5%).
+SKETCH_SIZE = 14
 # Rank accuracy of the quantile sketch: error at most n / 10000 positions.
 QUANTILE_ACCURACY = 10000
-# Distinct-count estimates below this are replaced by exact counts.
-EXACT_BELOW = 1000
 
 
-def distinct_estimate(df: DataFrame, keys: list, value: str, name: str, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct non-NULL ``value`` per group of ``keys``: sketched, exact for small groups.
+def distinct_estimate(df: DataFrame, keys: list, value: str, name: str) -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per group of ``keys``, in one pass.
 
     ``keys`` are column names or aliased columns; NULL keys form a group.
     Returns the key columns and ``name`` (double).
     """
-    grouped = df.select(*keys, value)
-    cols = grouped.columns[:-1]
-    est = grouped.groupBy(*cols).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select([F.col(c).alias(f"_s{i}") for i, c in enumerate(cols)])
-    in_small = [grouped[c].eqNullSafe(small[f"_s{i}"]) for i, c in enumerate(cols)]
-    exact = (
-        grouped.join(small, in_small, "left_semi")
-        .groupBy(*cols)
-        .agg(F.count_distinct(value).alias("_exact"))
-        .select([F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)] + ["_exact"])
-    )
-    same = [est[c].eqNullSafe(exact[f"_x{i}"]) for i, c in enumerate(cols)]
-    return est.join(exact, same, "left").select(
-        *[est[c] for c in cols], F.coalesce("_exact", "_est").cast("double").alias(name)
-    )
+    sketch = F.hll_sketch_agg(value, SKETCH_SIZE)
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def approx_distinct_buyers_per_track(store: Store) -> DataFrame:

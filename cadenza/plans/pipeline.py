@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cadenza.functions.expressions import money, paid_amount
 from cadenza.plans import affinity, cohorts, customers, preparation, rankings, regions
@@ -19,6 +21,10 @@ from cadenza.sources import sink
 from cadenza.sources.schemas import REQUIRED, SCHEMAS, TABLES, UNIQUE_FIRST_COLUMN
 from cadenza.sources.store import Store
 
+# Wide enough for every declared number, to tell whether a cast changed the value.
+EXACT_NUMBER = "decimal(38,12)"
+MASK = (1 << 64) - 1
+
 
 def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small report built from per-table (or per-report) counts -- one row each."""
@@ -29,8 +35,9 @@ def typed_and_rejected(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame
     """Split an extract read with its own schema into typed rows and rejected rows.
 
     A row is rejected when a required column is NULL or a value does not fit
-    its declared type (the cast yields NULL from a non-NULL value).  Rejected
-    rows keep their values as text plus the table name and the reason.
+    its declared type: the cast yields NULL, or another number than the source
+    has.  Rejected rows keep all their source values as JSON, with the table
+    name and the reason.
     """
     schema = SCHEMAS[table]
     cast_cols, problems = [], []
@@ -38,14 +45,18 @@ def typed_and_rejected(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame
         source = F.col(f.name) if f.name in raw.columns else F.lit(None)
         typed = source.try_cast(f.dataType)
         cast_cols.append(typed.alias(f.name))
-        problems.append(F.when(source.isNotNull() & typed.isNull(), F.lit(f"{f.name}: does not fit {f.dataType.simpleString()}")))
+        lost = typed.isNull()
+        if isinstance(f.dataType, NumericType):
+            lost = lost | (source.try_cast(EXACT_NUMBER) != typed.try_cast(EXACT_NUMBER))
+        problems.append(F.when(source.isNotNull() & lost, F.lit(f"{f.name}: does not fit {f.dataType.simpleString()}")))
         if f.name in REQUIRED[table]:
             problems.append(F.when(source.isNull(), F.lit(f"{f.name}: missing")))
-    checked = raw.select(*cast_cols, F.concat_ws("; ", F.array_compact(F.array(*problems))).alias("_reason"))
-    ok = checked.where(F.col("_reason") == "").drop("_reason")
+    kept = F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("_row")
+    checked = raw.select(*cast_cols, kept, F.concat_ws("; ", F.array_compact(F.array(*problems))).alias("_reason"))
+    ok = checked.where(F.col("_reason") == "").drop("_reason", "_row")
     bad = checked.where(F.col("_reason") != "").select(
         F.lit(table).alias("table_name"),
-        F.to_json(F.struct(*[F.col(f.name) for f in schema])).alias("row"),
+        F.col("_row").alias("row"),
         F.col("_reason").alias("reason"),
     )
     return ok, bad
@@ -92,16 +103,19 @@ def read_cleaned_store(spark: SparkSession, out: str) -> Store:
     return Store({t: (lambda t=t: sink.read_published(spark, out, t)) for t in TABLES}, state="cleaned")
 
 
-def files_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the paths, sizes and modification times of the files under ``path``.
+def files_fingerprint(spark: SparkSession, path: str | list[str]) -> str:
+    """A digest of the paths, sizes and modification times of the files under one or more paths.
 
     Read through the file listing only (file contents are never loaded), so
     it changes whenever a file is added, replaced or removed.
     """
-    entries = spark.read.format("binaryFile").load(path).select(
-        F.concat_ws("|", "path", F.col("modificationTime").cast("string"), F.col("length").cast("string")).alias("e")
-    )
-    return entries.agg(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list("e"))), 256)).first()[0]
+    files = spark.read.format("binaryFile").load(path)
+    entry = [F.col("path"), F.col("modificationTime").cast("string"), F.col("length")]
+    # Two order-free sums of file hashes: nothing is gathered but a few numbers per task.
+    n, one, other = files.agg(
+        F.count("*"), F.bit_xor(F.xxhash64(*entry)), F.bit_xor(F.xxhash64(F.lit("second"), *entry))
+    ).first()
+    return f"{n}-{(one or 0) & MASK:016x}{(other or 0) & MASK:016x}"
 
 
 def deduplicated_store(spark: SparkSession, store_dir: str, out: str, layout: str = "{name}.parquet") -> Store:
@@ -126,7 +140,10 @@ def deduplicated_store(spark: SparkSession, store_dir: str, out: str, layout: st
             .orderBy(F.col("committed_at").desc(), F.col("attempt").desc()).limit(1).collect()
         )
         if hit:
-            return spark.read.parquet(f"{out.rstrip('/')}/{table}/{hit[0]['attempt']}")
+            try:
+                return spark.read.parquet(f"{out.rstrip('/')}/{table}/{hit[0]['attempt']}")
+            except AnalysisException:  # the storage's retention took the copy: write it again
+                pass
         # The copy keeps every column, so a plain distinct (a hash aggregate on
         # all columns) is the cheapest way to drop the copies.
         return spark.read.parquet(sink.publish(raw[table].distinct(), out, table, tag=tag, count=False))
@@ -163,7 +180,8 @@ def sales_fact_table(store: Store, out: str) -> DataFrame:
     folders; orphan lines are excluded here and kept by :func:`quarantine_orphan_lines`.
     """
     fact = sales_fact(store).withColumn("sale_month", F.date_format("invoice_date", "yyyy-MM"))
-    path = sink.publish(fact, out, "sales_fact", partition_by=("sale_month",))
+    # Rows of a month meet first, so a task writes few files; large months are split again.
+    path = sink.publish(fact.hint("rebalance", "sale_month"), out, "sales_fact", partition_by=("sale_month",))
     return fact.sparkSession.read.parquet(path).select(*FACT_COLUMNS)
 
 
@@ -221,27 +239,42 @@ def incremental_sales_load(batches: Sequence[tuple[str, DataFrame, DataFrame]],
 # the cleaned store, then every report with its default parameters.
 ANALYSIS_REPORTS: dict[str, Callable[[Store], DataFrame]] = {
     "top_tracks_sold_in_country": rankings.top_tracks_sold_in_country,
+    "top_tracks_within_country": rankings.top_tracks_within_country,
     "top_customers_per_country": rankings.top_customers_per_country,
     "top_track_per_customer": rankings.top_track_per_customer,
     "genre_sales_share": rankings.genre_sales_share,
     "genre_sales_rank": rankings.genre_sales_rank,
     "top_albums": rankings.top_albums,
+    "top_albums_in_country": rankings.top_albums_in_country,
+    "artist_sales_share": rankings.artist_sales_share,
+    "genre_share_by_country": rankings.genre_share_by_country,
     "top_genres_outside_country": rankings.top_genres_outside_country,
     "churn_rate": customers.churn_rate,
     "multi_genre_customers": customers.multi_genre_customers,
     "inactive_customer_invoices": customers.inactive_customer_invoices,
     "customer_lifetime_value": customers.customer_lifetime_value,
     "dormant_customers": customers.dormant_customers,
+    "customer_rfm": customers.customer_rfm,
+    "purchase_frequency": customers.purchase_frequency,
+    "acquisition_cohort_retention": customers.acquisition_cohort_retention,
+    "customer_value_profile": customers.customer_value_profile,
+    "cohort_membership": cohorts.cohort_membership,
     "lapsed_cohort_spend": cohorts.lapsed_cohort_spend,
     "recent_cohort_spend": cohorts.recent_cohort_spend,
     "lapsed_cohort_units": cohorts.lapsed_cohort_units,
     "recent_cohort_units": cohorts.recent_cohort_units,
     "lapsed_cohort_top_track": cohorts.lapsed_cohort_top_track,
     "recent_cohort_top_track": cohorts.recent_cohort_top_track,
+    "cohort_behavior_summary": cohorts.cohort_behavior_summary,
     "track_pairs": affinity.track_pairs,
     "album_pairs": affinity.album_pairs,
+    "album_pairs_canonical": affinity.album_pairs_canonical,
+    "genre_pairs": affinity.genre_pairs,
+    "artist_pairs": affinity.artist_pairs,
+    "frequently_bought_with": affinity.frequently_bought_with,
     "customer_sales_by_country": regions.customer_sales_by_country,
     "churn_by_country": regions.churn_by_country,
+    "true_churn_by_country": regions.true_churn_by_country,
     "country_customer_summary": regions.country_customer_summary,
     "revenue_by_location": regions.revenue_by_location,
     "spend_risk_by_location": regions.spend_risk_by_location,

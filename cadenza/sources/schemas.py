@@ -174,3 +174,6 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
     ("store_customer", "support_rep_id", "employee", "employee_id"),
     ("employee", "reports_to", "employee", "employee_id"),
 )
+
+# Columns an extract may have beyond the declared ones: albums already extended with their release year.
+OPTIONAL_COLUMNS = {"album": {"ReleaseYear": "int"}}

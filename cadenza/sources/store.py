@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import cleaning
-from cadenza.sources.schemas import ROW_KEYS, SCHEMAS, TABLES, UNIQUE_FIRST_COLUMN
+from cadenza.sources.schemas import OPTIONAL_COLUMNS, ROW_KEYS, SCHEMAS, TABLES, UNIQUE_FIRST_COLUMN
 
 
 def read_table(spark: SparkSession, path: str, name: str, layout: str = "{name}.parquet") -> DataFrame:
@@ -27,10 +27,14 @@ def read_table(spark: SparkSession, path: str, name: str, layout: str = "{name}.
     """
     schema = SCHEMAS[name]
     df = spark.read.parquet(f"{path.rstrip('/')}/{layout.format(name=name)}")
+    optional = {column: kind for column, kind in OPTIONAL_COLUMNS.get(name, {}).items() if column in df.columns}
     missing = [f.name for f in schema if f.name not in df.columns]
     if missing:
         raise ValueError(f"table {name} lacks declared columns {missing}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    return df.select(
+        [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]
+        + [F.col(column).cast(kind).alias(column) for column, kind in optional.items()]
+    )
 
 
 def distinct_rows(name: str, df: DataFrame) -> DataFrame:

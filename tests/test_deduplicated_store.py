@@ -37,7 +37,7 @@ def test_changed_files_are_deduplicated_again(spark):
     out = tempfile.mkdtemp(prefix="dedup-", dir=spark.conf.get("spark.checkpoint.dir"))
     before = pipeline.deduplicated_store(spark, source, out)["invoice_line"].count()
     # Replace the line file with the larger store's lines.
-    shutil.copy(f"{store_dir('sf0.01')}/invoice_line.parquet", f"{source}/invoice_line.parquet")
+    shutil.copyfile(f"{store_dir('sf0.01')}/invoice_line.parquet", f"{source}/invoice_line.parquet")
     after = pipeline.deduplicated_store(spark, source, out)["invoice_line"]
     assert sink.commits(spark, out, "invoice_line").count() == 2
     assert after.count() == Store.read(spark, source).distinct()["invoice_line"].count() != before
