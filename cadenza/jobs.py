@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.plans import affinity, approximate, cohorts, customers, models, pipeline, preparation, rankings, regions
+from cadenza.plans import affinity, approximate, catalogue, cohorts, customers, models, pipeline, preparation, rankings, regions
 from cadenza.session import shared_dir
 from cadenza.sources.schemas import TABLES
 from cadenza.sources.store import Store
@@ -350,3 +350,15 @@ def stream_country_daily_revenue(spark: SparkSession, store_dir: str) -> DataFra
 def stream_late_invoice_windows(spark: SparkSession, store_dir: str) -> DataFrame:
     out = output_dir(spark, store_dir, "stream_late_invoice_windows")
     return sales.late_invoice_windows(spark, table_files(store_dir, "invoice"), out)
+
+
+def playlist_catalogue_coverage(spark: SparkSession, store_dir: str) -> DataFrame:
+    return catalogue.playlist_catalogue_coverage(open_distinct_store(spark, store_dir))
+
+
+def media_type_sales_share(spark: SparkSession, store_dir: str) -> DataFrame:
+    return catalogue.media_type_sales_share(open_distinct_store(spark, store_dir))
+
+
+def genre_monthly_trend(spark: SparkSession, store_dir: str) -> DataFrame:
+    return catalogue.genre_monthly_trend(open_distinct_store(spark, store_dir))
