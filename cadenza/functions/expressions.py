@@ -38,6 +38,12 @@ def full_name(first: str | Column = "first_name", last: str | Column = "last_nam
     return F.concat(col(first), col(last))
 
 
+def trimmed(c: str | Column) -> Column:
+    """The text without white space of any kind at either end."""
+    space = r"[\x09-\x0D\x1C-\x20\x85\p{Z}]+"
+    return F.regexp_replace(col(c), rf"^{space}|{space}\z", "")
+
+
 def same_text_ignoring_case(c: str | Column, value: str) -> Column:
     """Case-insensitive equality with a parameter; white space counts and NULL never matches."""
     return F.lower(col(c)) == F.lower(F.lit(value))

@@ -14,7 +14,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.plans import affinity, approximate, catalogue, cohorts, customers, models, pipeline, preparation, rankings, regions
+from cadenza.plans import (
+    affinity,
+    approximate,
+    audience,
+    catalogue,
+    cohorts,
+    countries,
+    customers,
+    models,
+    pipeline,
+    preparation,
+    rankings,
+    regions,
+    releases,
+)
 from cadenza.session import shared_dir
 from cadenza.sources.schemas import TABLES
 from cadenza.sources.store import Store
@@ -362,3 +376,37 @@ def media_type_sales_share(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def genre_monthly_trend(spark: SparkSession, store_dir: str) -> DataFrame:
     return catalogue.genre_monthly_trend(open_distinct_store(spark, store_dir))
+
+
+def idle_catalogue_tracks(spark: SparkSession, store_dir: str) -> DataFrame:
+    return catalogue.idle_catalogue_tracks(open_distinct_store(spark, store_dir))
+
+
+def album_completion_offers(spark: SparkSession, store_dir: str) -> DataFrame:
+    return catalogue.album_completion_offers(open_distinct_store(spark, store_dir))
+
+
+def stopped_customer_patterns(spark: SparkSession, store_dir: str) -> DataFrame:
+    return audience.stopped_customer_patterns(open_distinct_store(spark, store_dir))
+
+
+def signup_cohort_conversion(spark: SparkSession, store_dir: str) -> DataFrame:
+    return audience.signup_cohort_conversion(open_distinct_store(spark, store_dir))
+
+
+def employee_team_revenue(spark: SparkSession, store_dir: str) -> DataFrame:
+    return audience.employee_team_revenue(open_distinct_store(spark, store_dir))
+
+
+def sales_by_release_age(spark: SparkSession, store_dir: str) -> DataFrame:
+    return releases.sales_by_release_age(open_distinct_store(spark, store_dir))
+
+
+def fill_album_release_year(spark: SparkSession, store_dir: str) -> DataFrame:
+    out = output_dir(spark, store_dir, "album_release_years")
+    return releases.fill_album_release_year(open_distinct_store(spark, store_dir), out)
+
+
+def standardise_countries(spark: SparkSession, store_dir: str) -> DataFrame:
+    out = output_dir(spark, store_dir, "standard_countries")
+    return countries.standardise_countries(open_distinct_store(spark, store_dir), out)

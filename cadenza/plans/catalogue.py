@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.expressions import money, month_start, paid_amount, ratio_rounded
+from cadenza.functions.expressions import at, money, month_start, paid_amount, ratio_rounded
 from cadenza.plans.sql import DISTINCT_TABLES, rounded_ratio
 from cadenza.session import shared_dir
 from cadenza.sources.store import Store
@@ -85,6 +85,52 @@ def genre_monthly_trend(store: Store) -> DataFrame:
     )
 
 
+def idle_catalogue_tracks(store: Store, since: str = "2020-01-01 00:00:00") -> DataFrame:
+    """Tracks without a sale at or after ``since``, with their last sale, units and number of playlists."""
+    store = store.distinct()
+    sales = (
+        store.lines.join(store.invoices.select("invoice_id", "invoice_date"), "invoice_id")
+        .groupBy("track_id")
+        .agg(F.max("invoice_date").alias("last_sale"), F.sum("quantity").alias("units"))
+    )
+    listed = store["playlist_track"].groupBy("track_id").agg(F.count("*").alias("playlists"))
+    idle = store.tracks.select("track_id", F.col("name").alias("track_name")).join(sales, "track_id", "left").where(
+        F.col("last_sale").isNull() | (F.col("last_sale") < at(since))
+    )
+    return idle.join(listed, "track_id", "left").select(
+        "track_id", "track_name", "last_sale", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce("playlists", F.lit(0)).cast("bigint").alias("playlists"),
+    )
+
+
+def album_completion_offers(store: Store) -> DataFrame:
+    """Albums of which a customer owns at least half but not all, with the missing tracks and their list price.
+
+    A returned track is not owned.  Each album's track list is one row, so the
+    customers' albums find what is missing without another pass over the catalogue.
+    """
+    store = store.distinct()
+    owned = (
+        store.lines.join(store.invoices.select("invoice_id", "customer_id"), "invoice_id")
+        .groupBy("customer_id", "track_id").agg(F.sum("quantity").alias("units")).where("units > 0")
+        .join(store.tracks.where(F.col("album_id").isNotNull()).select("track_id", "album_id"), "track_id")
+        .groupBy("customer_id", "album_id").agg(F.collect_set("track_id").alias("_owned"))
+    )
+    albums = (
+        store.tracks.where(F.col("album_id").isNotNull()).groupBy("album_id")
+        .agg(F.array_sort(F.collect_list(F.struct("track_id", "unit_price"))).alias("_tracks"))
+        .join(store["album"].select("album_id", F.col("title").alias("album_title")), "album_id", "left")
+    )
+    half = F.size("_owned") * 2 >= F.size("_tracks")
+    offers = owned.join(albums, "album_id").where(half & (F.size("_owned") < F.size("_tracks")))
+    missing = F.filter("_tracks", lambda t: ~F.array_contains("_owned", t["track_id"]))
+    return offers.withColumn("_missing", missing).select(
+        "customer_id", "album_id", "album_title", F.size("_owned").cast("bigint").alias("tracks_owned"),
+        F.transform("_missing", lambda t: t["track_id"]).alias("missing_track_ids"),
+        F.aggregate("_missing", money(F.lit(0)), lambda total, t: money(total + t["unit_price"])).alias("completion_price"),
+    )
+
+
 PLAYLIST_CATALOGUE_COVERAGE_SQL = DISTINCT_TABLES + """
 SELECT p.playlist_id, p.name AS playlist_name, COUNT(DISTINCT pt.track_id) AS tracks_listed,
   COUNT(DISTINCT il.track_id) AS tracks_sold,
@@ -121,3 +167,31 @@ SELECT genre_id, month, genre_name, paid, units, CAST(paid - before AS DECIMAL(3
   CASE WHEN before > 0 THEN {rounded_ratio('paid - before', 'before', 2, scale_by=100, unit=100)} END AS change_percent
 FROM b
 """
+
+IDLE_CATALOGUE_TRACKS_SQL = DISTINCT_TABLES + """
+, s AS (
+  SELECT l.track_id, MAX(i.invoice_date) AS last_sale, SUM(l.quantity) AS units
+  FROM il l JOIN inv i ON i.invoice_id = l.invoice_id GROUP BY 1)
+SELECT t.track_id, t.name AS track_name, s.last_sale, CAST(COALESCE(s.units, 0) AS BIGINT) AS units,
+  (SELECT COUNT(DISTINCT playlist_id) FROM pt WHERE pt.track_id = t.track_id) AS playlists
+FROM trk t LEFT JOIN s ON s.track_id = t.track_id
+WHERE NOT EXISTS (
+  SELECT 1 FROM il l JOIN inv i ON i.invoice_id = l.invoice_id
+  WHERE l.track_id = t.track_id AND i.invoice_date >= TIMESTAMP '2020-01-01')
+"""
+
+ALBUM_COMPLETION_OFFERS_SQL = DISTINCT_TABLES + """
+, o AS (
+  SELECT i.customer_id, l.track_id FROM il l JOIN inv i ON i.invoice_id = l.invoice_id
+  GROUP BY 1, 2 HAVING SUM(l.quantity) > 0),
+c AS (SELECT DISTINCT o.customer_id, t.album_id FROM o JOIN trk t ON t.track_id = o.track_id WHERE t.album_id IS NOT NULL),
+p AS (
+  SELECT c.customer_id, c.album_id, COUNT(o.track_id) AS tracks_owned, COUNT(*) AS tracks,
+    list(t.track_id ORDER BY t.track_id) FILTER (WHERE o.track_id IS NULL) AS missing_track_ids,
+    SUM(t.unit_price) FILTER (WHERE o.track_id IS NULL) AS completion_price
+  FROM c JOIN trk t ON t.album_id = c.album_id
+  LEFT JOIN o ON o.customer_id = c.customer_id AND o.track_id = t.track_id GROUP BY 1, 2)
+SELECT p.customer_id, p.album_id, a.title AS album_title, tracks_owned, missing_track_ids,
+  CAST(completion_price AS DECIMAL(38,2)) AS completion_price
+FROM p LEFT JOIN alb a ON a.album_id = p.album_id WHERE 2 * tracks_owned >= tracks AND tracks_owned < tracks
+"""

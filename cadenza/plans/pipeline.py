@@ -18,7 +18,7 @@ from pyspark.sql.types import NumericType
 from cadenza.functions.expressions import money, paid_amount
 from cadenza.plans import affinity, cohorts, customers, preparation, rankings, regions
 from cadenza.sources import sink
-from cadenza.sources.schemas import REQUIRED, SCHEMAS, TABLES, UNIQUE_FIRST_COLUMN
+from cadenza.sources.schemas import FEEDS, REQUIRED, SCHEMAS, TABLES, UNIQUE_FIRST_COLUMN
 from cadenza.sources.store import Store
 
 # Wide enough for every declared number, to tell whether a cast changed the value.
@@ -148,7 +148,7 @@ def deduplicated_store(spark: SparkSession, store_dir: str, out: str, layout: st
         # all columns) is the cheapest way to drop the copies.
         return spark.read.parquet(sink.publish(raw[table].distinct(), out, table, tag=tag, count=False))
 
-    return Store({t: (lambda t=t: load(t)) for t in TABLES}, state="distinct")
+    return Store({t: (lambda t=t: load(t)) for t in (*TABLES, *FEEDS)}, state="distinct")
 
 
 def sales_fact(store: Store) -> DataFrame:

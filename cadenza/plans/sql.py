@@ -10,6 +10,9 @@ division yields a double (ratios are rounded in integer arithmetic).
 
 from __future__ import annotations
 
+# White space of any kind at either end of a text.
+OUTER_SPACE = r"^[\x09-\x0D\x1C-\x20\x{85}\p{Z}]+|[\x09-\x0D\x1C-\x20\x{85}\p{Z}]+$"
+
 # Every store table with exact repeated rows counted once.
 DISTINCT_TABLES = """
 WITH il AS (SELECT DISTINCT * FROM invoice_line),

@@ -116,6 +116,24 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Feeds from outside the store; only the reports that need one read it.
+FEED_SCHEMAS: dict[str, StructType] = {
+    "album_release": _schema(
+        ("release_id", LongType()),
+        ("album_id", LongType()),
+        ("edition", StringType()),
+        ("label", StringType()),
+        ("released", StringType()),
+    ),
+    "customer_registration": _schema(
+        ("customer_id", LongType()),
+        ("signed_up_at", TimestampNTZType()),
+        ("birth_date", TimestampNTZType()),
+        ("gender", StringType()),
+    ),
+}
+FEEDS: tuple[str, ...] = tuple(FEED_SCHEMAS)
+
 # Columns a valid extract never leaves NULL.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "invoice_line": ("invoice_id", "invoice_line_id", "quantity", "track_id", "unit_price"),
@@ -133,7 +151,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 
 # Tables whose first column never repeats: they hold no repeated rows.
 UNIQUE_FIRST_COLUMN = frozenset(
-    {"invoice", "track", "album", "artist", "genre", "media_type", "employee", "playlist"}
+    {"invoice", "track", "album", "artist", "genre", "media_type", "employee", "playlist", "customer_registration"}
 )
 
 # Tables whose repeated rows are whole copies of one another, with the column
@@ -142,6 +160,7 @@ UNIQUE_FIRST_COLUMN = frozenset(
 ROW_KEYS: dict[str, str] = {
     "invoice_line": "invoice_line_id",
     "store_customer": "customer_id",
+    "album_release": "release_id",
 }
 
 # The key each table is audited on for repeated values. The playlist bridge is

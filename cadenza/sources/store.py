@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import cleaning
-from cadenza.sources.schemas import OPTIONAL_COLUMNS, ROW_KEYS, SCHEMAS, TABLES, UNIQUE_FIRST_COLUMN
+from cadenza.sources.schemas import (
+    FEED_SCHEMAS,
+    FEEDS,
+    OPTIONAL_COLUMNS,
+    ROW_KEYS,
+    SCHEMAS,
+    TABLES,
+    UNIQUE_FIRST_COLUMN,
+)
 
 
 def read_table(spark: SparkSession, path: str, name: str, layout: str = "{name}.parquet") -> DataFrame:
@@ -25,7 +33,7 @@ def read_table(spark: SparkSession, path: str, name: str, layout: str = "{name}.
     The cast is a no-op projection when the file already carries the declared
     types, so filters and column pruning still reach the Parquet scan.
     """
-    schema = SCHEMAS[name]
+    schema = SCHEMAS.get(name) or FEED_SCHEMAS[name]
     df = spark.read.parquet(f"{path.rstrip('/')}/{layout.format(name=name)}")
     optional = {column: kind for column, kind in OPTIONAL_COLUMNS.get(name, {}).items() if column in df.columns}
     missing = [f.name for f in schema if f.name not in df.columns]
@@ -65,7 +73,7 @@ class Store:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, layout: str = "{name}.parquet",
-             tables: Iterable[str] = TABLES) -> Store:
+             tables: Iterable[str] = (*TABLES, *FEEDS)) -> Store:
         """The raw store under ``path``; each table is read on first use."""
         return cls({t: (lambda t=t: read_table(spark, path, t, layout)) for t in tables})
 
@@ -86,7 +94,8 @@ class Store:
 
     @property
     def names(self) -> tuple[str, ...]:
-        return tuple(self._loaders)
+        """The store's own tables at hand, without the feeds."""
+        return tuple(t for t in self._loaders if t not in FEEDS)
 
     def _derive(self, fn: Callable[[str, DataFrame], DataFrame], state: str) -> Store:
         return Store({t: (lambda t=t: fn(t, self[t])) for t in self._loaders}, state)

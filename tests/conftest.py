@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cadenza.session import JOB_SETTINGS
-from cadenza.sources.schemas import TABLES
+from cadenza.sources.schemas import FEEDS, TABLES
 
 
 def data_dir() -> str:
@@ -43,7 +43,7 @@ def spark():
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in (*TABLES, *FEEDS):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
