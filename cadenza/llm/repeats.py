@@ -161,12 +161,13 @@ def _cut_runs(texts: DataFrame, length: int, step: int) -> DataFrame:
 
 def _compare(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The runs whose every start is repeated, and those to compare in shorter runs (one of each kind)."""
-    again = runs.groupBy("core").agg(F.sum("copies").alias("all")).where("all > 1").select("core")
+    # Stored before each join, so that a frequent core can be split over several tasks.
+    again = saved(runs.groupBy("core").agg(F.sum("copies").alias("all")).where("all > 1").select("core"))
     repeated = saved(runs.join(again, "core"))
     kinds = saved(repeated.groupBy("core", "whole").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "first", "n", "at")).alias("one")
     ))
-    mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
+    mixed = saved(kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core"))
     settled = repeated.join(kinds.where("copies > 1").select("core", "whole"), ["core", "whole"])
     unsettled = kinds.join(mixed, "core").groupBy(F.col("one.key").alias("_key")).agg(
         F.collect_list(F.struct("one.first", "one.n", "one.at", "copies")).alias("runs")
