@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -24,6 +24,9 @@ from cadenza.sources.store import Store
 # Wide enough for every declared number, to tell whether a cast changed the value.
 EXACT_NUMBER = "decimal(38,12)"
 MASK = (1 << 64) - 1
+# How upserted tables are kept: in so many parts by a hash of the key, or so many ids to a part.
+KEY_PARTS = 64
+IDS_PER_PART = 10_000_000
 
 
 def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -192,26 +195,41 @@ def quarantine_orphan_lines(store: Store, out: str) -> DataFrame:
     return orphans.sparkSession.read.parquet(path)
 
 
-def merge_batch(batch: DataFrame, out: str, name: str, key: str | list[str], batch_id: str) -> DataFrame:
+def merge_batch(
+    batch: DataFrame, out: str, name: str, key: str | list[str], batch_id: str, part: Column | None = None
+) -> DataFrame:
     """Upsert ``batch`` into the table ``<out>/<name>`` by ``key``; a later row replaces a stored one.
 
+    The table is kept in parts, by default ``KEY_PARTS`` of them by a hash of
+    the key, and only those that the batch's keys fall in are read and
+    rewritten.  ``part`` may be any expression over the key columns that is
+    never NULL, for example a range of ids where most batches bring new ones.
     Keys compare NULL-safely, so a NULL key is a value of its own.  A batch id
     already committed is skipped, so replaying or restarting a batch changes
     nothing.  Returns the table's content after the merge.
     """
     spark = batch.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
+    part = (F.pmod(F.xxhash64(*keys), F.lit(KEY_PARTS)) if part is None else part).cast("string")
     if not sink.is_committed(spark, out, name, tag=batch_id):
-        incoming = batch.dropDuplicates(keys)
-        if sink.latest_commit(spark, out, name) is None:
-            merged = incoming
-        else:
-            current = sink.read_published(spark, out, name)
+        incoming = batch.dropDuplicates(keys).persist()
+        touched = [r[0] for r in incoming.select(part).distinct().collect()]
+        merged, current = incoming, sink.read_parts(spark, out, name, touched)
+        if current is not None:
             replaced = incoming.select([F.col(k).alias(f"_new_{k}") for k in keys])
             same = reduce(lambda a, b: a & b, [current[k].eqNullSafe(replaced[f"_new_{k}"]) for k in keys])
             merged = incoming.unionByName(current.join(replaced, same, "left_anti"))
-        sink.publish(merged, out, name, tag=batch_id)
-    return sink.read_published(spark, out, name)
+        # Rows of a part meet first, so a task writes few files; large parts are split again.
+        dealt = merged.withColumn(sink.PART, part).hint("rebalance", sink.PART)
+        sink.publish(dealt, out, name, tag=batch_id, count=False, parts=touched)
+        incoming.unpersist()
+    content = sink.read_parts(spark, out, name)
+    return batch.limit(0) if content is None else content
+
+
+def id_range(key: str) -> Column:
+    """The part of a table that an id belongs to, where ids grow over time."""
+    return F.coalesce(F.floor(F.col(key) / IDS_PER_PART), F.lit(-1))
 
 
 def typed(df: DataFrame, table: str) -> DataFrame:
@@ -230,9 +248,11 @@ def incremental_sales_load(batches: Sequence[tuple[str, DataFrame, DataFrame]],
     changes nothing.  Returns the line table after the last batch.
     """
     for batch_id, invoices, lines in batches:
-        merge_batch(typed(invoices, "invoice"), out, "invoice", "invoice_id", batch_id)
-        merge_batch(typed(lines, "invoice_line"), out, "invoice_line", "invoice_line_id", batch_id)
-    return sink.read_published(batches[0][1].sparkSession, out, "invoice_line")
+        merge_batch(typed(invoices, "invoice"), out, "invoice", "invoice_id", batch_id, id_range("invoice_id"))
+        loaded = merge_batch(
+            typed(lines, "invoice_line"), out, "invoice_line", "invoice_line_id", batch_id, id_range("invoice_line_id")
+        )
+    return loaded
 
 
 # The store's full analysis, in the order it runs: audits on the raw tables,

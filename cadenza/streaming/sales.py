@@ -13,7 +13,7 @@ Sinks:
   each micro-batch visible exactly once;
 * running aggregates use update mode and upsert each micro-batch's changed
   rows into a published table (:func:`cadenza.plans.pipeline.merge_batch`),
-  tagged with the batch id so a replayed batch changes nothing.
+  of which only the parts that hold those rows are rewritten, tagged with the batch id so a replayed batch changes nothing.
 
 Deduplication state holds one key per distinct row seen; set the RocksDB
 state store (done by :func:`use_rocksdb_state`) so it can outgrow memory.
@@ -21,7 +21,7 @@ state store (done by :func:`use_rocksdb_state`) so it can outgrow memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -55,17 +55,16 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _upsert_sink(out: str, name: str, key: list[str]):
+def _upsert_sink(out: str, name: str, key: list[str], part: Column | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, out, name, key=key, batch_id=f"batch-{batch_id}")
+        merge_batch(batch, out, name, key=key, batch_id=f"batch-{batch_id}", part=part)
 
     return write
 
 
 def _published_or_empty(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
-    if sink.latest_commit(spark, out, name) is None:
-        return spark.createDataFrame([], schema)
-    return sink.read_published(spark, out, name)
+    content = sink.read_parts(spark, out, name)
+    return spark.createDataFrame([], schema) if content is None else content
 
 
 def ingest_sales_lines(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -151,8 +150,9 @@ def country_daily_revenue(spark: SparkSession, line_source: str, invoice_source:
             F.count(F.lit(1)).alias("lines"),
         )
     )
+    month = F.coalesce(F.date_format("day", "yyyy-MM"), F.lit("none"))  # new sales fall in the latest months
     writer = totals.writeStream.outputMode("update").foreachBatch(
-        _upsert_sink(out, "country_daily_revenue", ["billing_country", "day"])
+        _upsert_sink(out, "country_daily_revenue", ["billing_country", "day"], month)
     )
     run_until_caught_up(writer, f"{out}/_checkpoints/country_daily_revenue")
     return _published_or_empty(

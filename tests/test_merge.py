@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from cadenza.plans import pipeline
 from cadenza.sources import sink
 
@@ -47,3 +49,15 @@ def test_incremental_load_keeps_orphan_lines_and_types(spark):
     assert [f.simpleString() for f in result.schema] == [
         "invoice_line_id:bigint", "invoice_id:bigint", "track_id:bigint", "unit_price:decimal(10,2)", "quantity:int"]
     assert sorted((r.invoice_line_id, r.quantity) for r in result.collect()) == [(11, 2), (12, -1)]
+
+
+def test_a_small_batch_leaves_other_parts_unwritten(spark):
+    out = _out(spark)
+    part = F.floor(F.col("k") / 100)
+    pipeline.merge_batch(spark.range(1000).select(F.col("id").alias("k"), F.lit(0).alias("v")), out, "t", "k", "b1", part)
+    small = spark.createDataFrame([(205, 1), (1001, 1)], "k bigint, v int")
+    content = pipeline.merge_batch(small, out, "t", "k", "b2", part)
+    written = {r.tag: sorted(r.parts) for r in sink.commits(spark, out, "t").collect()}
+    assert written == {"b1": [str(i) for i in range(10)], "b2": ["10", "2"]}
+    assert content.count() == 1001 and {r.k for r in content.where("v = 1").collect()} == {205, 1001}
+    assert pipeline.merge_batch(small.limit(0), out, "t", "k", "b3", part).count() == 1001

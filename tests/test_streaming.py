@@ -13,7 +13,7 @@ import tempfile
 import pandas as pd
 
 from cadenza.streaming import sales
-from tests.conftest import assert_same_rows, store_dir
+from tests.conftest import assert_same_rows, duck, store_dir
 from tests.test_merge import INVOICE, LINE
 
 
@@ -92,3 +92,31 @@ def test_late_invoice_after_watermark_is_dropped(spark):
         (day, day + hour, None, 1, decimal.Decimal("8.00")),
     ]
     assert_same_rows([tuple(r) for r in got], want)
+
+
+def test_last_purchase_survives_restart_late_rows_and_redelivery(spark):
+    invoices = spark.read.parquet(f"{store_dir('sf0.001')}/invoice.parquet")
+    source, out = _folder(spark, "src-"), _folder(spark, "out-")
+    latest = invoices.where("invoice_date >= '2019-01-01'").coalesce(1)
+    latest.write.parquet(f"{source}/latest-first")
+    sales.last_purchase(spark, f"{source}/*", out)
+    invoices.where("invoice_date < '2019-01-01'").coalesce(1).write.parquet(f"{source}/older-ones-late")
+    latest.write.parquet(f"{source}/latest-again")
+    got = sales.last_purchase(spark, f"{source}/*", out, files_per_trigger=1).collect()
+    assert_same_rows([tuple(r) for r in got], duck(store_dir("sf0.001")).execute(sales.LAST_PURCHASE_SQL).fetchall())
+
+
+def test_country_revenue_survives_restart_late_rows_and_redelivery(spark):
+    lines, invoices = (spark.read.parquet(f"{store_dir('sf0.001')}/{t}.parquet") for t in ("invoice_line", "invoice"))
+    line_source, invoice_source, out = _folder(spark, "lines-"), _folder(spark, "invoices-"), _folder(spark, "out-")
+
+    def run():
+        return sales.country_daily_revenue(spark, f"{line_source}/*", f"{invoice_source}/*", out)
+
+    lines.where("invoice_line_id % 2 = 0").coalesce(1).write.parquet(f"{line_source}/a")
+    invoices.where("invoice_id % 3 = 0").coalesce(1).write.parquet(f"{invoice_source}/a")
+    run()
+    lines.coalesce(1).write.parquet(f"{line_source}/all-again")
+    invoices.where("invoice_id % 3 != 0").coalesce(1).write.parquet(f"{invoice_source}/b")
+    want = duck(store_dir("sf0.001")).execute(sales.COUNTRY_DAILY_REVENUE_SQL).fetchall()
+    assert_same_rows([tuple(r) for r in run().collect()], want)
