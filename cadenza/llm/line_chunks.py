@@ -1,8 +1,9 @@
 """Passages of several lines that the corpus repeats, removed after their first occurrence.
 
-A text is cut into chunks where a rolling hash over its latest line hashes
-hits a target, so boundaries move with the content: lines added before a
-passage do not change how the passage is cut.
+A passage of two or more lines is a chain of pairs of neighbouring lines, so
+it is enough to look every pair up: wherever a pair occurs again, both of its
+lines go.  Where a passage starts and ends, and what stands around it, does
+not matter.
 """
 
 from __future__ import annotations
@@ -10,87 +11,70 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Before every line with text: blank lines belong to the line above them.
+LINE_START = r"\n(?=[^\S\n]*\S)"
 
-def _chunks(lines: Column, window: int, lines_per_chunk: int) -> Column:
-    """First line and number of lines of every chunk."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
 
-    def ends(h: Column) -> Column:
-        def is_end(i: Column) -> Column:
-            rolling = F.xxhash64(*[F.get(h, i - k) for k in range(window)])
-            return (i == F.size(h) - 1) | (F.pmod(rolling, F.lit(lines_per_chunk)) == 0)
+def _pair_digests(lines: Column) -> Column:
+    """SHA-256 of every line with the next one, without the blank lines after the second; null for the last line."""
+    following = F.slice(lines, 2, F.size(lines))
 
-        return F.filter(F.sequence(F.lit(0), F.size(h) - 1), is_end)
+    def digest(line: Column, after: Column) -> Column:
+        return F.unhex(F.sha2(F.concat(line, F.lit("\n"), F.substring_index(after, "\n", 1)), 256))
 
-    def spans(e: Column) -> Column:
-        def span(end: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(e, i - 1), F.lit(-1)) + 1
-            return F.struct(start.alias("start"), (end - start + 1).alias("n"))
+    return F.zip_with(lines, following, digest)
 
-        return F.transform(e, span)
 
-    found = F.transform(F.array(hashes), ends)
-    return F.get(F.transform(found, spans), F.lit(0))
-
-
-def _chunk_text(lines: Column, start: Column, n: Column) -> Column:
-    return F.array_join(F.slice(lines, start + 1, n), "\n")
+def _n_lines(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1
 
 
 def drop_repeated_chunks(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", removed_col: str | None = None,
-    window: int = 2, lines_per_chunk: int = 4,
 ) -> DataFrame:
-    """Remove every chunk of two or more lines that occurs earlier in the corpus.
+    """Remove every passage of two or more lines that occurs earlier in the corpus.
 
     Returns the input's columns with the shortened text and, if named,
     ``removed_col`` with the number of lines taken out.  Earlier means a
-    smaller id, or the same id and an earlier line; so one copy always stays.
-    Chunks are found by their hash and removed only if their bytes equal those
-    of the first occurrence.  Null and empty texts stay as they are.  Rows that
-    repeat an id and its text are one occurrence and stay alike.
+    smaller id, or the same id and an earlier line; so one copy of every line
+    always stays.  A passage may be put together from several earlier ones.
+    Blank lines do not count as lines of a passage; they go with the line above
+    them.  Null and empty texts stay as they are.  Rows that repeat an id and
+    its text are one occurrence and stay alike.
     """
-    lines = F.split("_text", "\n")
-    cut = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).select(
-        "_id", lines.alias("_lines"), F.explode(_chunks(lines, window, lines_per_chunk)).alias("_chunk")
-    ).where("_chunk.n > 1")
-    text = _chunk_text(F.col("_lines"), F.col("_chunk.start"), F.col("_chunk.n"))
-    chunks = cut.select("_id", F.col("_chunk.start").alias("start"), F.col("_chunk.n").alias("n"), text.alias("chunk"))
-    places = chunks.select("_id", "start", "n", F.xxhash64("chunk").alias("hash"))
+    version = F.xxhash64(text_col)  # tells rows with one id and different texts apart
+    pairs = docs.select(
+        F.col(id_col).alias("_id"), version.alias("_version"),
+        F.posexplode(_pair_digests(F.split(text_col, LINE_START))).alias("at", "pair"),
+    ).where("pair is not null")
     first = (
-        chunks.groupBy(F.xxhash64("chunk").alias("hash"))
-        .agg(F.count("*").alias("copies"), F.min(F.struct("_id", "start", "chunk")).alias("first"))
+        pairs.groupBy("pair")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("_id", "_version", "at")).alias("first"))
         .where("copies > 1")
-        .select("hash", "first")
+        .select("pair", "first")
         .checkpoint()
     )
     later = (
-        places.join(first, "hash")
-        .where(F.struct("_id", "start") != F.struct("first._id", "first.start"))
-        .groupBy("_id")
-        .agg(F.collect_set(F.struct("start", "n", "first.chunk")).alias("_later"))
+        pairs.join(first, "pair")
+        .where(F.struct("_id", "_version", "at") != F.col("first"))
+        .groupBy("_id", "_version")
+        .agg(F.collect_set("at").alias("_later"))
     )
-    joined = docs.join(later, docs[id_col].eqNullSafe(later["_id"]), "left")
-    own = F.split(docs[text_col], "\n")
-
-    def removed_lines(lines: Column) -> Column:
-        same = F.filter("_later", lambda c: _chunk_text(lines, c["start"], c["n"]) == c["chunk"])
-        return F.flatten(F.transform(same, lambda c: F.sequence(c["start"], c["start"] + c["n"] - 1)))
+    joined = docs.join(later, docs[id_col].eqNullSafe(later["_id"]) & (version == later["_version"]), "left")
 
     def shorten(lines: Column) -> Column:
-        removed = removed_lines(lines)
+        removed = F.concat("_later", F.transform("_later", lambda i: i + 1))
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.struct(
-            F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n").alias("text"),
-            (F.size(lines) - F.size(kept)).alias("removed"),
-        )
+        return F.transform(kept, lambda i: F.get(lines, i))
 
-    short = F.when(F.col("_later").isNotNull(), F.get(F.transform(F.array(own), shorten), F.lit(0)))
-    out = joined.withColumn("_short", short)
+    own = F.split(docs[text_col], LINE_START)
+    kept = F.when(F.col("_later").isNotNull(), F.get(F.transform(F.array(own), shorten), F.lit(0)))
+    out = joined.withColumn("_kept", kept).withColumn("_short", F.array_join("_kept", "\n"))
     columns = [
-        F.coalesce("_short.text", docs[c]).alias(c) if c == text_col else docs[c]
+        F.coalesce("_short", docs[c]).alias(c) if c == text_col else docs[c]
         for c in docs.columns if c != removed_col
     ]
     if removed_col:
-        columns.append(F.coalesce("_short.removed", F.lit(0)).alias(removed_col))
+        left = F.when(F.size("_kept") > 0, _n_lines(F.col("_short"))).otherwise(0)
+        columns.append(F.coalesce(F.when(F.col("_kept").isNotNull(), _n_lines(docs[text_col]) - left), F.lit(0)).alias(removed_col))
     return out.select(*columns)

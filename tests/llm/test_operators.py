@@ -130,6 +130,22 @@ def test_repeated_chunks_leave_the_first_copy(spark):
     assert found[5][1] >= 38  # only chunks of a single line stay
 
 
+def test_short_repeated_passages_go_wherever_they_stand(spark):
+    shared_dir(spark)
+    own = lambda doc, part: f"made-up line {part} that only document {doc} has"
+    texts, want = [], []
+    for i in range(60):
+        shared = "\n".join(f"made-up passage {i % 20}, line {k}" for k in range(2 + i % 20 % 3))
+        texts.append("\n".join([own(i, 1), shared, own(i, 2)]))
+        want.append(texts[i] if i < 20 else own(i, 1) + "\n" + own(i, 2))
+    # A single line between blank ones is no passage; blank lines inside and after a passage go with it.
+    texts += ["a\n\nb\n\nc", "d\n\nb\n\ne", "f\n\na\n\nb\n\ng"]
+    want += ["a\n\nb\n\nc", "d\n\nb\n\ne", "f\n\ng"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.gone) for r in line_chunks.drop_repeated_chunks(docs, removed_col="gone").collect()}
+    assert found == {i: (w, t.count("\n") - w.count("\n")) for i, (t, w) in enumerate(zip(texts, want))}
+
+
 def test_licenses(docs, texts):
     found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     for i, text in enumerate(texts):
