@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.storage import saved
+
 # Before every line with text: blank lines belong to the line above them.
 LINE_START = r"\n(?=[^\S\n]*\S)"
 
@@ -43,10 +45,10 @@ def drop_repeated_chunks(
     its text are one occurrence and stay alike.
     """
     version = F.xxhash64(text_col)  # tells rows with one id and different texts apart
-    pairs = docs.select(
+    pairs = saved(docs.select(
         F.col(id_col).alias("_id"), version.alias("_version"),
         F.posexplode(_pair_digests(F.split(text_col, LINE_START))).alias("at", "pair"),
-    ).where("pair is not null")
+    ).where("pair is not null"))
     first = (
         pairs.groupBy("pair")
         .agg(F.count("*").alias("copies"), F.min(F.struct("_id", "_version", "at")).alias("first"))
@@ -54,9 +56,11 @@ def drop_repeated_chunks(
         .select("pair", "first")
         .checkpoint()
     )
+    same_row = F.struct("_id", "_version") == F.struct("first._id", "first._version")
     later = (
         pairs.join(first, "pair")
-        .where(F.struct("_id", "_version", "at") != F.col("first"))
+        # In a run of equal lines, the second pair shares a line with the first and is no copy of it.
+        .where(~same_row | (F.col("at") > F.col("first.at") + 1))
         .groupBy("_id", "_version")
         .agg(F.collect_set("at").alias("_later"))
     )

@@ -126,8 +126,16 @@ def test_repeated_chunks_leave_the_first_copy(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: (r.text, r.gone) for r in line_chunks.drop_repeated_chunks(docs, removed_col="gone").collect()}
     assert [found[i] for i in (0, 2, 3, 4, 6)] == [(texts[i], 0) for i in (0, 2, 3, 4, 6)]
-    assert found[1][0].startswith("new first line") and found[1][0].endswith("new last line") and found[1][1] >= 30
-    assert found[5][1] >= 38  # only chunks of a single line stay
+    assert found[1] == ("new first line\nnew last line", 40) and found[5] == ("", 40)
+
+
+def test_runs_of_equal_lines_and_exact_copies_go_whole(spark):
+    shared_dir(spark)
+    texts = [t for k in range(12) for t in (f"a {k}\n" + "\n".join([f"equal {k}"] * 5), f"b {k}\n" + "\n".join([f"equal {k}"] * 3))]
+    docs = spark.createDataFrame(list(enumerate(texts + texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    first = [t for k in range(12) for t in (f"a {k}\nequal {k}\nequal {k}", f"b {k}")]
+    assert [found[i] for i in range(48)] == first + [""] * 24
 
 
 def test_short_repeated_passages_go_wherever_they_stand(spark):
