@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import linked_groups
+from cadenza.llm.storage import saved
 
 MAX_BITS = 3
 HALF_BITS = 31
@@ -133,6 +134,14 @@ def fingerprint_links(prints: DataFrame, column: str = "fingerprint", block: int
     return groups.mapInArrow(compare, "a long, b long")
 
 
+def _with_root(distinct: DataFrame) -> DataFrame:
+    """Distinct fingerprints with ``root``, the fingerprint that stands for their group."""
+    groups = linked_groups(fingerprint_links(distinct))
+    return distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        *distinct.columns, F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
     """Fingerprint and near-duplicate group of every document.
 
@@ -142,18 +151,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one group.  Null ids count only where a group has no other.
     """
     prints = docs.select(F.col(id_col).alias("_id"), simhash(text_col, shingle).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("_id").alias("_least")).checkpoint()
-    groups = linked_groups(fingerprint_links(distinct))
-    rooted = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "_least", F.coalesce("root", "fingerprint").alias("root")
-    )
+    rooted = _with_root(prints.groupBy("fingerprint").agg(F.min("_id").alias("_least")).checkpoint())
     least = rooted.groupBy("root").agg(F.min("_least").alias("component_id"))
     named = rooted.join(least, "root").select("fingerprint", "component_id").checkpoint()
     return prints.join(named, "fingerprint").select(F.col("_id").alias(id_col), "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """The documents with the smallest id of their near-duplicate group, in their own columns."""
-    groups = near_duplicates(docs, id_col, text_col, shingle)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")
+    """One row of every near-duplicate group, in the documents' own columns.
+
+    It is a row with the group's smallest id; one without an id stays only
+    where the group has no other.  Rows that share an id are told apart, so
+    repeated deliveries of a document leave one row.
+    """
+    # Stored with their numbers: a second reading could number the rows differently.
+    rows = saved(docs.withColumns({"_row": F.monotonically_increasing_id(), "_print": simhash(text_col, shingle)}))
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "_row")
+    distinct = rows.groupBy(F.col("_print").alias("fingerprint")).agg(F.min(place).alias("_least")).checkpoint()
+    kept = _with_root(distinct).groupBy("root").agg(F.min("_least").alias("_least")).select("_least._row")
+    return rows.join(kept, "_row", "left_semi").select(*[rows[f"`{c}`"] for c in docs.columns])

@@ -52,6 +52,15 @@ def test_fingerprints_and_groups(docs, texts):
     assert {r.doc_id for r in kept.collect()} == set(brute.components(prints).values())
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    shared_dir(spark)
+    text = lambda k: " ".join(f"word{k}x{i}" for i in range(30))
+    rows = [(1, text(1))] * 5 + [(2, text(1)), (1, text(2)), (None, text(2)), (None, text(3)), (None, text(3)), (None, text(4)), (7, text(4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = [tuple(r) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(1, text(1)), (1, text(2)), (None, text(3)), (7, text(4))]
+
+
 def test_close_fingerprints_link_also_when_anchors_are_split(spark):
     rnd = random.Random(3)
     centre = rnd.getrandbits(64)
