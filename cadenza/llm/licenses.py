@@ -6,6 +6,10 @@ holds the required share of a template must hold one of the template's first
 few tokens (prefix filter), must be long enough (length filter), and must have
 enough tokens left after the first one they share (positional filter).  Only
 blocks that pass all three are compared in full.
+
+A notice may be wrapped over several lines, so a block is a line together with
+as many of the words after it as the longest template has.  Words of two lines
+count together only if they stand as close as in the template.
 """
 
 from __future__ import annotations
@@ -70,20 +74,41 @@ def _labelled_place(label: str):
     return lambda i: F.struct(i.cast("long").alias("at"), F.lit(label).alias("label"))
 
 
+def _blocks(text: Column | str, length: int) -> Column:
+    """Every line with words: its number, its words, and the ``length`` words that follow it."""
+
+    def words(line: Column, i: Column) -> Column:
+        return F.struct(i.alias("line"), F.split(F.trim(spaced_words(line)), " ").alias("own"))
+
+    def blocks(lines: Column) -> Column:
+        heads = F.transform(lines, lambda x: F.slice(x["own"], 1, length))
+
+        def block(heads: Column) -> Column:
+            # Each line has a word, so ``length`` lines are enough.
+            return F.transform(lines, lambda x, i: F.struct(
+                x["line"].alias("line"), x["own"].alias("own"),
+                F.slice(F.flatten(F.slice(heads, i + 2, length)), 1, length).alias("next"),
+            ))
+
+        return _let(heads, block)
+
+    return _let(F.filter(F.transform(F.split(text, "\n"), words), lambda x: x["own"][0] != ""), blocks)
+
+
 def similar_blocks(
     docs: DataFrame, keys: Sequence[str], text_col: str = "text",
     templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8,
 ) -> DataFrame:
-    """Every line that holds at least ``threshold`` of a template's distinct words.
+    """Every line that holds or begins a text with at least ``threshold`` of a template's distinct words.
 
     Returns the key columns with ``line`` (from 0), ``label`` and ``containment``
     (the best of the label's templates).  Null and empty texts have no line;
     repeated rows return repeated keys once.
     """
-    sets = [(sorted(set(t.split())), label) for t, label in templates]
-    vocabulary = sorted({w for words, _ in sets for w in words})
-    lines = docs.select(*keys, F.posexplode(F.split(text_col, "\n")).alias("line", "_text"))
-    words = lines.select(*keys, "line", F.split(F.trim(spaced_words("_text")), " ").alias("_words"))
+    sets = [(sorted(set(t.split())), len(t.split()), label) for t, label in templates]
+    vocabulary = sorted({w for words, _, _ in sets for w in words})
+    lines = docs.select(F.explode(F.split(text_col, "\n")).alias("_text"))
+    words = lines.select(F.split(F.trim(spaced_words("_text")), " ").alias("_words"))
     known = F.array(*[F.lit(w) for w in vocabulary])
     # How many lines hold each template word: at most one row per word of the templates.
     seen = dict(
@@ -91,26 +116,40 @@ def similar_blocks(
     )
     order = sorted(vocabulary, key=lambda w: (seen.get(w, 0), w))
     prefixes = []
-    for template, label in sets:
+    for template, length, label in sets:
         need = math.ceil(threshold * len(template) - 1e-9)
         ranked = [w for w in order if w in template]
         prefixes += [
             F.struct(F.lit(w).alias("token"), F.lit(i).alias("_i"), F.lit(need).alias("need"), F.lit(label).alias("label"),
-                     F.array(*[F.lit(t) for t in ranked]).alias("_template"))
+                     F.lit(length).alias("_length"), F.array(*[F.lit(t) for t in ranked]).alias("_template"))
             for i, w in enumerate(ranked[: len(ranked) - need + 1])
         ]
     index = docs.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
     ordered = F.array(*[F.lit(w) for w in order])
-    blocks = words.select(*keys, "line", F.array_intersect(ordered, "_words").alias("_block"))
+    longest = max((length for _, length, _ in sets), default=1)
+    tail = F.slice("own", F.greatest(F.size("own") - longest + 1, F.lit(1)), longest)
+    blocks = docs.select(*keys, F.inline(_blocks(text_col, longest))).select(
+        *keys, "line", F.array_intersect(ordered, "own").alias("_own"), F.size(tail).alias("_n_tail"), F.concat(tail, "next").alias("_near"),
+        F.array_intersect(ordered, F.concat("own", "next")).alias("_block"),
+    )
     left = F.least(F.size("_template") - F.col("_i"), F.size("_block") - F.col("_j"))
     shared = F.size(F.array_intersect("_block", "_template"))
+
+    def begun_at(i: Column) -> Column:
+        """Template words in a text of the template's length that begins with one of them."""
+        held = F.size(F.array_intersect(F.slice("_near", i, F.col("_length")), F.col("_template")))
+        return F.when(F.array_contains("_template", F.get("_near", i - 1)), held).otherwise(0)
+
+    begun = F.array_max(F.transform(F.sequence(F.lit(1), F.col("_n_tail")), begun_at))
+    held = F.greatest(F.size(F.array_intersect("_own", "_template")), begun)
     return (
-        blocks.select(*keys, "line", "_block", F.posexplode("_block").alias("_j", "token"))
+        blocks.select(*keys, "line", "_own", "_n_tail", "_near", "_block", F.posexplode("_block").alias("_j", "token"))
         .join(F.broadcast(index), "token")  # the templates' own words
         .where((F.size("_block") >= F.col("need")) & (left >= F.col("need")))
         .where(shared >= F.col("need"))
+        .where(held >= F.col("need"))
         .groupBy(*keys, "line", "label")
-        .agg(F.max(shared / F.size("_template")).alias("containment"))
+        .agg(F.max(held / F.size("_template")).alias("containment"))
     )
 
 

@@ -179,6 +179,17 @@ def test_licenses(docs, texts):
         assert {(b.line, b.label) for b in r.blocks} == want
 
 
+def test_wrapped_notices_count_where_they_begin(spark):
+    wrapped = """# Copyright of a made-up firm
+
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted"""
+    late = " ".join(["river"] * 40) + " this source code form is\n\nsubject to the\nterms of the mozilla\npublic license"
+    docs = spark.createDataFrame([(1, wrapped), (2, late), (3, "redistribution and use\nof rivers"), (4, "wir gehen mit\nlicensed under the river license")], "doc_id long, text string")
+    found = {r.doc_id: [tuple(b) for b in r.blocks] for r in licenses.scan_licenses(docs).collect()}
+    assert found == {1: [(2, "bsd", 1.0)], 2: [(0, "mpl-2", 1.0)], 3: [], 4: []}
+
+
 def test_url_verdicts(spark):
     rules = jobs.SITE_RULES + jobs.SPAM_PATTERNS
     urls = [None, "", "no scheme", "http://EXAMPLE.com/en/x?q", "https://a.www.example.com/en/", "ftp://x.net/fr/1#t",
