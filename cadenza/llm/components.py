@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.storage import saved
+
 
 def linked_groups(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Every linked node with the node that stands for its component, as ``node, root``.
 
-    Each round, every node joins its smallest neighbour and the links between
-    the joined groups go on, so the table shrinks until no link is left.
-    Rounds are checkpointed: a lost executor costs one round.
+    Each round puts the nodes in a new random order, every node joins the
+    first of itself and its neighbours, and the links between the joined
+    groups go on.  So a fixed share of the nodes goes in every round, also from
+    long chains.  Rounds are stored: a lost executor costs one round, and no
+    round's plan holds the earlier ones.
     """
-    edges = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b").distinct().checkpoint()
-    groups = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    groups = groups.select("node", F.col("node").alias("root")).checkpoint()
-    while not edges.isEmpty():
+    edges = saved(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b").distinct())
+    groups = saved(edges.select("a").union(edges.select("b")).distinct().select(F.col("a").alias("node"), F.col("a").alias("root")))
+    for turn in count():
+        if edges.isEmpty():
+            return groups
+
+        def placed(node: str, turn: int = turn) -> Column:
+            return F.struct(F.xxhash64(F.lit(turn), node).alias("place"), F.col(node).alias("node"))
+
         both = edges.union(edges.select("b", "a"))
-        parent = both.groupBy(F.col("a").alias("_from")).agg(F.min(F.least("a", "b")).alias("_to"))
-        next_step = parent.select(F.col("_from").alias("_via"), F.col("_to").alias("_far"))
-        # Parents are never larger than their nodes, so following them twice is safe.
-        parent = (
-            parent.join(next_step, F.col("_to") == F.col("_via")).select("_from", F.col("_far").alias("_to")).checkpoint()
-        )
-        groups = groups.join(parent, F.col("root") == F.col("_from"), "left").select(
+        first = both.groupBy(F.col("a").alias("_from")).agg(F.min(F.least(placed("a"), placed("b")))["node"].alias("_to"))
+        first = saved(first)
+        further = first.select(F.col("_from").alias("_via"), F.col("_to").alias("_far"))
+        # A node never comes after the one that joins it, so following twice is safe.
+        parent = saved(first.join(further, F.col("_to") == F.col("_via")).select("_from", F.col("_far").alias("_to")))
+        groups = saved(groups.join(parent, F.col("root") == F.col("_from"), "left").select(
             "node", F.coalesce("_to", "root").alias("root")
-        ).checkpoint()
+        ))
         edges = edges.join(parent, F.col("a") == F.col("_from")).select(F.col("_to").alias("a"), "b")
         edges = edges.join(parent, F.col("b") == F.col("_from")).select("a", F.col("_to").alias("b"))
-        edges = edges.where("a != b").distinct().checkpoint()
-    return groups
+        edges = saved(edges.where("a != b").distinct())

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from cadenza.llm import (
     decontamination,
+    infilling,
     learning,
     licenses,
     line_chunks,
+    minhash,
     nearest,
     packing,
     quality,
@@ -23,7 +25,9 @@ from cadenza.llm import (
     simhash,
     toxicity,
     url_rules,
+    whitening,
 )
+from cadenza.llm.storage import saved
 from cadenza.session import shared_dir
 
 # Sites whose pages are taken or left, whatever else is known about them.
@@ -43,6 +47,9 @@ SPAM_PATTERNS = (
 )
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
+# Vectors are whitened on a grid of 64ths, counted from far below any entry.
+GRID_STEPS, GRID_START = 64, 1_000_000
+COMPONENTS = 16
 
 
 def read(spark: SparkSession, corpus_dir: str, table: str) -> DataFrame:
@@ -143,3 +150,44 @@ def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their five-word shingles, and which one of each stays."""
+    found = minhash.near_duplicate_sets(read(spark, corpus_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def infilled_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the original restored from it."""
+    return infilling.infilling_digests(infilling.infilling_pieces(read(spark, corpus_dir, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every embedding on the 16 main components of the distinct ones, one row per component.
+
+    Embeddings that are null or empty, or hold a null, non-finite or absurdly
+    large entry (beyond 2**30) take no part, nor do those of another than the
+    most frequent length.
+    """
+    vector = F.col("embedding").cast("array<double>")
+    fits = F.forall(vector, lambda c: F.coalesce(F.abs(c) < 2**30, F.lit(False)) & ~F.isnan(c))
+    grid = F.transform(vector, lambda c: F.floor(c * GRID_STEPS) + GRID_START)
+    found = read(spark, corpus_dir, "embeddings").where(vector.isNotNull() & (F.size(vector) > 0) & fits)
+    rows = saved(found.select("vec_id", grid.alias("x")))
+    usual = rows.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    rows = rows.where(F.size("x") == (usual["size"] if usual else 0))
+    distinct = saved(rows.select("x").distinct())
+    model = whitening.fit_whitening(distinct, "x", COMPONENTS)
+    shares = [] if model is None else [float(e / model.trace) for e in model.eigenvalues]
+    if not shares:
+        schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], schema)
+    error = whitening.identity_error(distinct, "x", model)
+    placed = rows.select("vec_id", whitening.whiten("x", model).alias("w")).select(
+        "vec_id", "w.deviation", F.posexplode("w.whitened").alias("at", "whitened")
+    )
+    return placed.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*[F.lit(s) for s in shares]), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )

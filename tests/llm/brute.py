@@ -96,3 +96,38 @@ def overlap(text, items, window=10):
                 hit.update(range(i, i + size))
                 found |= windows[tuple(w[i:i + size])]
     return len(w), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)
+
+
+def similar_groups(texts, shingle=5, percent=85):
+    """Id, number of shingles and smallest linked id of every text, comparing all pairs."""
+    sets = {}
+    for i, text in texts.items():
+        w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(AZ))
+        sets[i] = {tuple(w[k:k + shingle]) for k in range(len(w) - shingle + 1)} or ({tuple(w)} if w else set())
+    least = {i: i for i in texts}
+    for i in texts:
+        if least[i] == i and sets[i]:
+            todo = [i]
+            while todo:
+                at = sets[todo.pop()]
+                for j in texts:
+                    if least[j] == j and j > i and 100 * len(at & sets[j]) >= percent * len(at | sets[j]) > 0:
+                        least[j] = i
+                        todo.append(j)
+    return [(i, len(sets[i]), least[i]) for i in texts]
+
+
+def infilled(doc_id, text):
+    """Id, units, form, characters of prefix and middle, and the new text of a document."""
+    text = text or ""
+    units = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text)
+    digest = hashlib.sha256(f"42:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    one, two, three, four = (int(digest[k:k + 8], 16) for k in (0, 8, 16, 24))
+    n = len(units)
+    if not text or any(m in text for m in ("<P>", "<S>", "<M>")) or three % 100 >= 50:
+        return doc_id, n, "plain", None, None, text
+    a, b = sorted((one % (n + 1), two % (n + 1)))
+    prefix, middle, suffix = ("".join(units[i:j]) for i, j in ((0, a), (a, b), (b, n)))
+    spm = four % 100 < 80
+    new = f"<S>{suffix}<P>{prefix}<M>{middle}" if spm else f"<P>{prefix}<S>{suffix}<M>{middle}"
+    return doc_id, n, "spm" if spm else "psm", len(prefix), len(middle), new
