@@ -22,7 +22,10 @@ from cadenza.plans import (
     cohorts,
     countries,
     customers,
+    loyalty,
+    matching,
     models,
+    patterns,
     pipeline,
     preparation,
     rankings,
@@ -410,3 +413,37 @@ def fill_album_release_year(spark: SparkSession, store_dir: str) -> DataFrame:
 def standardise_countries(spark: SparkSession, store_dir: str) -> DataFrame:
     out = output_dir(spark, store_dir, "standard_countries")
     return countries.standardise_countries(open_distinct_store(spark, store_dir), out)
+
+
+def next_purchase_survival(spark: SparkSession, store_dir: str) -> DataFrame:
+    return loyalty.next_purchase_survival(open_distinct_store(spark, store_dir))
+
+
+def buying_spells(spark: SparkSession, store_dir: str) -> DataFrame:
+    return loyalty.buying_spells(open_distinct_store(spark, store_dir))
+
+
+def revenue_anomalies(spark: SparkSession, store_dir: str) -> DataFrame:
+    return regions.revenue_anomalies(open_distinct_store(spark, store_dir))
+
+
+def cross_sell_rules(spark: SparkSession, store_dir: str) -> DataFrame:
+    return patterns.cross_sell_rules(open_distinct_store(spark, store_dir))
+
+
+def genre_purchase_paths(spark: SparkSession, store_dir: str) -> DataFrame:
+    return patterns.genre_purchase_paths(open_distinct_store(spark, store_dir))
+
+
+def similar_customers(spark: SparkSession, store_dir: str) -> DataFrame:
+    return matching.similar_customers(open_distinct_store(spark, store_dir))
+
+
+def duplicate_customer_accounts(spark: SparkSession, store_dir: str) -> DataFrame:
+    out = output_dir(spark, store_dir, "merged_accounts")
+    return matching.duplicate_customer_accounts(open_distinct_store(spark, store_dir), out)
+
+
+def genre_reach_overlap(spark: SparkSession, store_dir: str) -> DataFrame:
+    out = output_dir(spark, store_dir, "genre_buyers")
+    return approximate.genre_reach_overlap(open_distinct_store(spark, store_dir), out)

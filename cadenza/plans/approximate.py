@@ -9,10 +9,14 @@ groups are counted almost exactly in a few bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.expressions import month_start
+from cadenza.sources import sink
 from cadenza.sources.store import Store
 
 # Log2 of the sketch's registers: a relative standard deviation below 1% (the reports promise 5%).
@@ -78,3 +82,47 @@ def approx_monthly_active_customers(store: Store) -> DataFrame:
         "customer_id",
         "approx_customers",
     )
+
+
+def genre_buyer_summaries(store: Store) -> DataFrame:
+    """A sketch of each genre's buyers per calendar month: ``genre_id``, ``month`` and ``buyers``.
+
+    Sketches of any months and genres can be united, intersected and
+    subtracted later, without the sales.
+    """
+    store = store.distinct()
+    bought = (
+        store.lines.select("invoice_id", "track_id")
+        .join(store.invoices.select("invoice_id", "customer_id", month_start("invoice_date").alias("month")), "invoice_id")
+        .join(store.tracks.select("track_id", "genre_id"), "track_id")
+        .join(store["genre"].select("genre_id"), "genre_id", "left_semi")
+    )
+    return bought.groupBy("genre_id", "month").agg(F.theta_sketch_agg("customer_id", SKETCH_SIZE).alias("buyers"))
+
+
+def reach_overlap(summaries: DataFrame, months: Sequence[dt.date] | None = None) -> DataFrame:
+    """Estimated buyers that two genres share and that only one of them reaches, for every two genres.
+
+    Reads only the summaries, of ``months`` or of the whole history.
+    """
+    chosen = summaries if months is None else summaries.where(F.col("month").isin(*months))
+    genres = chosen.groupBy("genre_id").agg(F.theta_union_agg("buyers", SKETCH_SIZE).alias("buyers"))
+    # One sketch per genre is left, so all of them fit in a row.
+    others = genres.agg(F.collect_list(F.struct(F.col("genre_id").alias("other_genre_id"), F.col("buyers").alias("others"))).alias("g"))
+    pairs = others.select(F.inline("g").alias("genre_id", "buyers"), "g").select("genre_id", "buyers", F.inline("g"))
+
+    def size(sketch: Column) -> Column:
+        return F.theta_sketch_estimate(sketch).cast("double")
+
+    return pairs.where("genre_id != other_genre_id").select(
+        "genre_id", "other_genre_id",
+        size(F.theta_union("buyers", "others", SKETCH_SIZE)).alias("either_buyers"),
+        size(F.theta_intersection("buyers", "others")).alias("both_buyers"),
+        size(F.theta_difference("buyers", "others")).alias("only_buyers"),
+    )
+
+
+def genre_reach_overlap(store: Store, out: str) -> DataFrame:
+    """Write the genres' monthly buyer summaries below ``out`` and compare all genres by them."""
+    summaries = genre_buyer_summaries(store)
+    return reach_overlap(summaries.sparkSession.read.parquet(sink.publish(summaries, out, "genre_buyers")))

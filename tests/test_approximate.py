@@ -8,6 +8,7 @@ repeated rows and repeated keys.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -101,3 +102,27 @@ def test_sketch_path_for_large_groups(spark):
     got = {r["g"]: r["n"] for r in approximate.distinct_estimate(big.unionByName(small), ["g"], "v", "n").collect()}
     assert got[2] == 7 and got[None] == 3
     assert abs(got[1] - 20000) <= 0.05 * 20000
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_genre_reach_within_five_percent_of_both(spark, scale, tmp_path):
+    lines = _raw(scale, "invoice_line")[["invoice_id", "track_id"]].merge(_raw(scale, "invoice")[["invoice_id", "customer_id", "invoice_date"]])
+    lines = lines.merge(_raw(scale, "track")[["track_id", "genre_id"]].dropna()).merge(_raw(scale, "genre")[["genre_id"]])
+
+    def check(rows, sold):
+        buyers = sold.groupby("genre_id")["customer_id"].agg(set)
+        got = {(r.genre_id, r.other_genre_id): r for r in rows}
+        assert set(got) == {(a, b) for a in buyers.index for b in buyers.index if a != b}
+        for (a, b), r in got.items():
+            either = len(buyers[a] | buyers[b])
+            for value, exact in ((r.either_buyers, either), (r.both_buyers, len(buyers[a] & buyers[b])), (r.only_buyers, len(buyers[a] - buyers[b]))):
+                assert value >= 0 and abs(value - exact) <= 0.05 * either
+            assert (r.either_buyers, r.both_buyers) == (got[b, a].either_buyers, got[b, a].both_buyers)
+
+    store = Store.read(spark, store_dir(scale))
+    check(approximate.genre_reach_overlap(store, str(tmp_path)).collect(), lines)
+    # Any choice of months is answered from the stored summaries alone.
+    stored = spark.read.parquet(*map(str, tmp_path.glob("genre_buyers/attempt=*")))
+    months = [dt.date(2019, 3, 1), dt.date(2020, 11, 1)]
+    sold = lines[pd.to_datetime(lines["invoice_date"]).dt.strftime("%Y-%m").isin(["2019-03", "2020-11"])]
+    check(approximate.reach_overlap(stored, months).collect(), sold)

@@ -16,7 +16,7 @@ def _copy_of(spark, scale: str) -> str:
     folder = tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir"))
     for table in ("invoice_line", "invoice", "store_customer", "track", "album", "artist", "genre",
                   "media_type", "employee", "playlist", "playlist_track"):
-        shutil.copy(f"{store_dir(scale)}/{table}.parquet", f"{folder}/{table}.parquet")
+        shutil.copyfile(f"{store_dir(scale)}/{table}.parquet", f"{folder}/{table}.parquet")
     return folder
 
 
