@@ -35,7 +35,7 @@ from cadenza.plans import (
 from cadenza.session import shared_dir
 from cadenza.sources.schemas import TABLES
 from cadenza.sources.store import Store
-from cadenza.streaming import sales
+from cadenza.streaming import dormancy, sales
 
 
 def open_store(spark: SparkSession, store_dir: str) -> Store:
@@ -369,6 +369,11 @@ def stream_late_invoice_windows(spark: SparkSession, store_dir: str) -> DataFram
     return sales.late_invoice_windows(spark, table_files(store_dir, "invoice"), out)
 
 
+def stream_dormancy_alerts(spark: SparkSession, store_dir: str) -> DataFrame:
+    out = output_dir(spark, store_dir, "stream_dormancy_alerts")
+    return dormancy.dormancy_alerts(spark, table_files(store_dir, "invoice"), out)
+
+
 def playlist_catalogue_coverage(spark: SparkSession, store_dir: str) -> DataFrame:
     return catalogue.playlist_catalogue_coverage(open_distinct_store(spark, store_dir))
 
