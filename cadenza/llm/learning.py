@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.storage import saved
+
 HOLD_OUT_FOLDS = 5
 
 
@@ -15,34 +17,31 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % HOLD_OUT_FOLDS == 0, F.lit(False))
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, per_class: int = 3000, max_chars: int = 8192
-) -> tuple[list[tuple[str, int]], dict[int, int]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int = 3000) -> tuple[DataFrame, dict[int, int]]:
     """Training texts of both classes, and how many labelled rows each class has.
 
-    The sample is bounded: at most ``per_class`` documents of each class (those
-    with the smallest hash of their id, so the choice is repeatable) and the
-    first ``max_chars`` characters of each.  Held-out documents, null ids, null
-    labels and null texts never enter it.
+    At most ``per_class`` documents of each class are taken (those with the
+    smallest hash of their id, so the choice is repeatable), each with its
+    whole ``text``, its ``label`` and ``half``, 0 or 1, to learn and calibrate on different texts.  They are stored, so that
+    fitting reads them in tasks and brings only numbers to the driver.
+    Held-out documents, null ids, null labels and null texts never enter.
     """
     usable = labels.where(
         F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & ~held_out("doc_id")
-    ).select("doc_id", F.col(label).cast("int").alias("_label"))
-    sizes = {int(r[0]): int(r[1]) for r in usable.groupBy("_label").count().collect()}
-    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("_label")]
-    picked = None
-    for value in (0, 1):
-        part = usable.where(F.col("_label") == value).orderBy(*order).limit(per_class)
-        picked = part if picked is None else picked.unionByName(part)
-    rows = (
-        docs.where(F.col("text").isNotNull())
-        .select("doc_id", F.substring("text", 1, max_chars).alias("_text"))
-        .join(F.broadcast(picked), "doc_id")  # at most 2 * per_class ids
-        .orderBy(*order, "_text")
-        .select("_text", "_label")
-        .collect()
-    )
-    return [(r[0], r[1]) for r in rows], sizes
+    ).select("doc_id", F.col(label).cast("int").alias("label"))
+    sizes = {int(r[0]): int(r[1]) for r in usable.groupBy("label").count().collect()}
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("label")]
+    bad, good = (usable.where(F.col("label") == value).orderBy(*order).limit(per_class) for value in (0, 1))
+    half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)).cast("int")
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
+    rows = texts.join(F.broadcast(bad.union(good)), "doc_id").select("text", "label", half.alias("half"))
+    return saved(rows), sizes  # the broadcast side has at most 2 * per_class ids
+
+
+def collected(features: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Feature rows and their labels from columns ``x`` (an array) and ``label``."""
+    rows = sorted((tuple(r["x"]), r["label"]) for r in features.select("x", "label").collect())
+    return np.array([x for x, _ in rows], dtype=float), np.array([y for _, y in rows], dtype=float)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-2) -> np.ndarray:

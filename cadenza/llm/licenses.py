@@ -28,16 +28,16 @@ PHRASES = (
     ("apache license version 2", "apache-2"),
     ("cc by nc", "cc-by-nc"),
 )
-# (notice, label)
+# (notice, label, words without which it is another licence's)
 TEMPLATES = (
-    ("released under the mit license", "mit"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
-    ("licensed under the apache license version 2 0", "apache-2"),
-    ("licensed under cc by nc 4 0", "cc-by-nc"),
-    ("creative commons attribution noncommercial 4 0 international license", "cc-by-nc"),
-    ("this work is licensed under the gnu general public license version 3", "gpl-3"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
-    ("this source code form is subject to the terms of the mozilla public license", "mpl-2"),
+    ("released under the mit license", "mit", "mit"),
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit", ""),
+    ("licensed under the apache license version 2 0", "apache-2", "apache 2"),
+    ("licensed under cc by nc 4 0", "cc-by-nc", "nc"),
+    ("creative commons attribution noncommercial 4 0 international license", "cc-by-nc", "noncommercial"),
+    ("this work is licensed under the gnu general public license version 3", "gpl-3", "gnu 3"),
+    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd", ""),
+    ("this source code form is subject to the terms of the mozilla public license", "mpl-2", "mozilla"),
 )
 
 
@@ -97,16 +97,18 @@ def _blocks(text: Column | str, length: int) -> Column:
 
 def similar_blocks(
     docs: DataFrame, keys: Sequence[str], text_col: str = "text",
-    templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8,
+    templates: Sequence[tuple[str, str, str]] = TEMPLATES, threshold: float = 0.8,
 ) -> DataFrame:
     """Every line that holds or begins a text with at least ``threshold`` of a template's distinct words.
 
+    Words that tell the template's licence from others must be among them.
+
     Returns the key columns with ``line`` (from 0), ``label`` and ``containment``
     (the best of the label's templates).  Null and empty texts have no line;
     repeated rows return repeated keys once.
     """
-    sets = [(sorted(set(t.split())), len(t.split()), label) for t, label in templates]
-    vocabulary = sorted({w for words, _, _ in sets for w in words})
+    sets = [(sorted(set(t.split())), len(t.split()), label, telling.split()) for t, label, telling in templates]
+    vocabulary = sorted({w for words, *_ in sets for w in words})
     lines = docs.select(F.explode(F.split(text_col, "\n")).alias("_text"))
     words = lines.select(F.split(F.trim(spaced_words("_text")), " ").alias("_words"))
     known = F.array(*[F.lit(w) for w in vocabulary])
@@ -116,17 +118,18 @@ def similar_blocks(
     )
     order = sorted(vocabulary, key=lambda w: (seen.get(w, 0), w))
     prefixes = []
-    for template, length, label in sets:
+    for template, length, label, telling in sets:
         need = math.ceil(threshold * len(template) - 1e-9)
         ranked = [w for w in order if w in template]
         prefixes += [
             F.struct(F.lit(w).alias("token"), F.lit(i).alias("_i"), F.lit(need).alias("need"), F.lit(label).alias("label"),
-                     F.lit(length).alias("_length"), F.array(*[F.lit(t) for t in ranked]).alias("_template"))
+                     F.lit(length).alias("_length"), F.array(*[F.lit(t) for t in telling]).cast("array<string>").alias("_telling"),
+                     F.array(*[F.lit(t) for t in ranked]).alias("_template"))
             for i, w in enumerate(ranked[: len(ranked) - need + 1])
         ]
     index = docs.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
     ordered = F.array(*[F.lit(w) for w in order])
-    longest = max((length for _, length, _ in sets), default=1)
+    longest = max((length for _, length, *_ in sets), default=1)
     tail = F.slice("own", F.greatest(F.size("own") - longest + 1, F.lit(1)), longest)
     blocks = docs.select(*keys, F.inline(_blocks(text_col, longest))).select(
         *keys, "line", F.array_intersect(ordered, "own").alias("_own"), F.size(tail).alias("_n_tail"), F.concat(tail, "next").alias("_near"),
@@ -146,7 +149,7 @@ def similar_blocks(
         blocks.select(*keys, "line", "_own", "_n_tail", "_near", "_block", F.posexplode("_block").alias("_j", "token"))
         .join(F.broadcast(index), "token")  # the templates' own words
         .where((F.size("_block") >= F.col("need")) & (left >= F.col("need")))
-        .where(shared >= F.col("need"))
+        .where((shared >= F.col("need")) & (F.size(F.array_except("_telling", "_block")) == 0))
         .where(held >= F.col("need"))
         .groupBy(*keys, "line", "label")
         .agg(F.max(held / F.size("_template")).alias("containment"))
@@ -155,7 +158,7 @@ def similar_blocks(
 
 def scan_licenses(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    phrases: Sequence[tuple[str, str]] = PHRASES, templates: Sequence[tuple[str, str]] = TEMPLATES,
+    phrases: Sequence[tuple[str, str]] = PHRASES, templates: Sequence[tuple[str, str, str]] = TEMPLATES,
     threshold: float = 0.8,
 ) -> DataFrame:
     """Licence findings of every document, one row per input row.

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,22 +29,35 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def read_ranks(tokenizer_file: str) -> dict[bytes, int]:
-    """Token bytes and ids of a byte-level BPE vocabulary in a tokenizer.json file.
+class Encoder:
+    """Token ids of a byte-level BPE vocabulary, as its tokenizer.json file defines them.
 
-    Such files write printable bytes as themselves and the others as the
-    characters from 256 on.  Ids follow the order of the merges.
+    Texts holding one of the file's added tokens, such as an end-of-text mark, get that
+    token's id.  The fast encoder gives up on some texts, such as a million
+    spaces in a row; those go to the library that reads such files itself.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        vocabulary = json.load(f)["model"]["vocab"]
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    return {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()}
+
+    def __init__(self, definition: str):
+        self.definition, self._slow = definition, None
+        parsed = json.loads(definition)
+        added = {token["content"]: token["id"] for token in parsed.get("added_tokens", [])}
+        # Printable bytes are written as themselves and the others as the characters from 256 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in plain]
+        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in added}
+        self._fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self._fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            self._slow = self._slow or tokenizers.Tokenizer.from_str(self.definition)
+            return np.array(self._slow.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def tokenized_pieces(
-    docs: DataFrame, ranks: dict[bytes, int], capacity: int, end_id: int, id_col: str = "doc_id",
+    docs: DataFrame, definition: str, capacity: int, end_id: int, id_col: str = "doc_id",
     text_col: str = "text", keep_ids: bool = False,
 ) -> DataFrame:
     """Documents as token ids with ``end_id`` at the end, cut where longer than ``capacity``.
@@ -58,12 +72,12 @@ def tokenized_pieces(
     kind = source.schema["_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoder = Encoder(definition)
         seen, part = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), end_id)
+                ids = np.append(encoder.ids(text.as_py() or ""), end_id)
                 ids = ids.astype("<u4")
                 pieces = -(-len(ids) // capacity)
                 at, end = 0, len(ids) - (pieces - 1) * capacity
@@ -96,7 +110,7 @@ class PackingPlan:
     offset in the sequences ``sequence .. sequence + n - 1``.
     """
 
-    def __init__(self, counts: dict[int, int], capacity: int, groups: int = 200, small: int | None = None):
+    def __init__(self, counts: dict[int, int], capacity: int, groups: int = 4096, small: int | None = None):
         self.capacity, self.n_sequences, self._runs = capacity, 0, []
         self._room: dict[int, list[tuple[int, int]]] = defaultdict(list)  # free tokens: (first sequence, how many)
         small = capacity // 8 if small is None else small
@@ -211,7 +225,9 @@ def pack_documents(
     no rows.  The tokenized pieces are checkpointed, so that their numbers
     within each length stay the same if a task runs again.
     """
-    pieces = tokenized_pieces(docs, read_ranks(tokenizer_file), capacity, end_id, id_col, text_col, keep_ids).checkpoint()
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = f.read()
+    pieces = tokenized_pieces(docs, definition, capacity, end_id, id_col, text_col, keep_ids).checkpoint()
     per_part = pieces.groupBy("_part", "length").agg(F.count("*").alias("n"))
     counts = {r["length"]: r["n"] for r in per_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = PackingPlan(counts, capacity)

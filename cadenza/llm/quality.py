@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.learning import class_weights, fit_logistic, labelled_sample
+from cadenza.llm.learning import class_weights, collected, fit_logistic, labelled_sample
 
 DICTIONARY_BYTES = 110_000
 CHUNK_BYTES = 2048
@@ -31,9 +31,16 @@ def _chunks(text: str | None) -> list[bytes]:
     return [data[i : i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """A dictionary trained on the texts; too few texts to train on serve as the dictionary themselves."""
-    samples = [c for t in texts for c in _chunks(t)[:4]]
+def _samples(texts: DataFrame, n: int) -> list[bytes]:
+    """Up to ``n`` chunks from anywhere in the texts, chosen by their hash."""
+    data = F.col("text").cast("binary")
+    starts = F.sequence(F.lit(1), F.octet_length("text"), F.lit(CHUNK_BYTES))
+    chunks = texts.where("text != ''").select(F.explode(F.transform(starts, lambda at: F.substring(data, at, F.lit(CHUNK_BYTES)))).alias("chunk"))
+    return [bytes(r[0]) for r in chunks.orderBy(F.xxhash64("chunk"), "chunk").limit(n).collect()]
+
+
+def _dictionary(samples: list[bytes]) -> bytes:
+    """A dictionary trained on the samples; too few to train on serve as the dictionary themselves."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -66,18 +73,28 @@ def _features(texts: list[str | None], compressors: list[zstandard.ZstdCompresso
     return out
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> QualityModel:
+def _feature_column(text: Column | str, bad: bytes, good: bytes) -> Column:
+    ready: list[zstandard.ZstdCompressor] = []
+
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        if not ready:
+            ready.extend([_compressor(bad), _compressor(good)])
+        return pa.array(list(_features(texts.to_pylist(), ready)), pa.list_(pa.float64()))
+
+    return features(text)
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000, samples: int = 5000) -> QualityModel:
     """Learn from at most ``per_class`` labelled documents of each class (see ``labelled_sample``).
 
-    Half of them make the dictionaries, the other half calibrate the score
-    to the class shares of all labelled rows.
+    ``samples`` chunks of one half of each class make its dictionary; the other half calibrates
+    the score, over whole texts, to the class shares of all labelled rows.
     """
     rows, sizes = labelled_sample(docs, labels, "quality", per_class)
-    build, tune = rows[::2], rows[1::2]
-    bad, good = (_dictionary([t for t, y in build if y == c]) for c in (0, 1))
-    y = np.array([v for _, v in tune], dtype=float)
-    x = _features([t for t, _ in tune], [_compressor(bad), _compressor(good)])
-    return QualityModel(bad, good, tuple(fit_logistic(x, y, class_weights(y, sizes))))
+    bad, good = (_dictionary(_samples(rows.where(f"half = 0 and label = {c}"), samples)) for c in (0, 1))
+    x, y = collected(rows.where("half = 1").withColumn("x", _feature_column("text", bad, good)))
+    return QualityModel(bad, good, tuple(fit_logistic(x.reshape(-1, 2), y, class_weights(y, sizes))))
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:

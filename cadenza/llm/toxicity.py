@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections import Counter
 from dataclasses import dataclass
 
 import ahocorasick
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.learning import class_weights, fit_logistic, labelled_sample
+from cadenza.llm.learning import class_weights, collected, fit_logistic, labelled_sample
 
 # Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = dict(zip("аеорсухіјѕкмтвнαεορυικντχ", "aeopcyxijskmtbhaeopuikvtx"))
@@ -30,17 +29,24 @@ SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 EXCEPTIONS = ("clown fish", "clownfish", "trash can", "trash bin", "pathetic fallacy", "pond scum")
 
 
-def _fold_table() -> dict[int, str]:
-    """Lower-cased characters to their folded form; whatever is no letter becomes a space."""
-    table = {}
-    for code in range(0x250):
-        base = unicodedata.normalize("NFKD", chr(code))[0]
-        table[code] = base if base.isalpha() else " "
-    table.update({ord(c): to for c, to in {**LOOK_ALIKES, **SUBSTITUTES}.items()})
-    return table
+class _Folded(dict):
+    """Lower-cased characters to their folded form, worked out as they occur.
 
+    Letters lose their accents and width, marks and invisible characters vanish, and
+    whatever else is no letter becomes a space.
+    """
+
+    def __missing__(self, code: int) -> str:
+        if unicodedata.category(chr(code)) in ("Mn", "Me", "Cf"):
+            to = ""
+        else:
+            base = unicodedata.normalize("NFKD", chr(code))[0].lower()
+            to = LOOK_ALIKES.get(base, SUBSTITUTES.get(base, base if base.isalpha() else " "))
+        self[code] = to
+        return to
 
-FOLD = _fold_table()
+
+FOLD = _Folded()
 
 
 def fold(text: str | None) -> str:
@@ -61,16 +67,29 @@ def _stems(text: str) -> set[str]:
     return words | {w[:5] for w in words if len(w) > 5}
 
 
-def _learn_lexicon(rows: list[tuple[str, int]], max_terms: int, least_odds: float = 3.0) -> list[tuple[str, float]]:
-    """Terms far more frequent in toxic texts, weighted by their log odds; each covers its longer forms."""
-    seen = {0: Counter(), 1: Counter()}
-    size = Counter(y for _, y in rows)
-    for text, y in rows:
-        seen[y].update(_stems(text))
+def _term_counts(rows: DataFrame) -> list[tuple[str, tuple[int, int], tuple[int, int]]]:
+    """Terms of the toxic texts, with how many toxic and clean texts of either half hold them."""
+
+    @F.arrow_udf("array<string>")
+    def terms(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(_stems(t)) for t in texts.to_pylist()], pa.list_(pa.string()))
+
+    held = rows.select("label", "half", F.explode(terms("text")).alias("term"))
+    counts = [F.count_if((F.col("label") == y) & (F.col("half") == h)) for y in (1, 0) for h in (0, 1)]
+    found = held.groupBy("term").agg(*[c.alias(f"n{i}") for i, c in enumerate(counts)]).where("n0 + n1 >= 3").collect()
+    return [(r["term"], (r["n0"], r["n1"]), (r["n2"], r["n3"])) for r in found]
+
+
+def _learn_lexicon(counts: list[tuple[str, int, int]], toxic: int, clean: int, max_terms: int, least_odds: float = 3.0) -> list[tuple[str, float]]:
+    """Terms far more frequent in toxic texts, weighted by their log odds; each covers its longer forms.
+
+    ``counts`` has how many toxic and clean texts hold a term, ``toxic`` and
+    ``clean`` how many there are.
+    """
     scored = []
-    for term, n in seen[1].items():
-        odds = math.log((n + 0.5) / (size[1] + 1)) - math.log((seen[0][term] + 0.5) / (size[0] + 1))
-        if n >= max(3, size[1] // 200) and odds >= least_odds and len(term) > 2:
+    for term, bad, good in counts:
+        odds = math.log((bad + 0.5) / (toxic + 1)) - math.log((good + 0.5) / (clean + 1))
+        if bad >= max(3, toxic // 200) and odds >= least_odds and len(term) > 2:
             scored.append((term, odds))
     lexicon: dict[str, float] = {}
     for term, odds in sorted(scored, key=lambda s: (len(s[0]), s[0])):
@@ -115,14 +134,33 @@ def fit_toxicity(
     other half; the model keeps the lexicon of the whole sample.
     """
     rows, sizes = labelled_sample(docs, labels, "toxic", per_class)
-    halves = rows[::2], rows[1::2]
-    x = np.vstack([
-        _features([t for t, _ in tune], _automaton(_learn_lexicon(build, max_terms), exceptions))
-        for build, tune in (halves, halves[::-1])
-    ])
-    y = np.array([v for half in halves[::-1] for _, v in half], dtype=float)
+    texts = {(r["label"], r["half"]): r["count"] for r in rows.groupBy("label", "half").count().collect()}
+    counts = _term_counts(rows)
+
+    def lexicon(*halves: int) -> list[tuple[str, float]]:
+        held = [(term, sum(bad[h] for h in halves), sum(good[h] for h in halves)) for term, bad, good in counts]
+        toxic, clean = (sum(texts.get((y, h), 0) for h in halves) for y in (1, 0))
+        return _learn_lexicon(held, toxic, clean, max_terms)
+
+    found = [
+        collected(rows.where(F.col("half") == half).withColumn("x", _feature_column("text", lexicon(1 - half), exceptions)))
+        for half in (0, 1)
+    ]
+    x, y = np.concatenate([x.reshape(-1, 1) for x, _ in found]), np.concatenate([y for _, y in found])
     calibration = fit_logistic(x, y, class_weights(y, sizes))
-    return ToxicityModel(tuple(_learn_lexicon(rows, max_terms)), exceptions, tuple(calibration))
+    return ToxicityModel(tuple(lexicon(0, 1)), exceptions, tuple(calibration))
+
+
+def _feature_column(text: Column | str, lexicon: list[tuple[str, float]], exceptions: tuple[str, ...]) -> Column:
+    ready: list[ahocorasick.Automaton] = []
+
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        if not ready:
+            ready.append(_automaton(lexicon, exceptions))
+        return pa.array(list(_features(texts.to_pylist(), ready[0])), pa.list_(pa.float64()))
+
+    return features(text)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:

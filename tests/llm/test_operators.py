@@ -108,7 +108,6 @@ def test_benchmark_matches(spark, docs, texts):
 def test_packing_is_an_exact_cover(docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(jobs.tokenizer_file())
-    tokenizer.encode_special_tokens = True
     rows = packing.pack_documents(docs, jobs.tokenizer_file(), capacity=64, keep_ids=True).collect()
     of, sequences = defaultdict(dict), defaultdict(list)
     for r in rows:
@@ -127,6 +126,29 @@ def test_packing_is_an_exact_cover(docs, texts):
     assert len(sequences) <= 1.05 * sum(r.length for r in rows) / 64 + 1
 
 
+def test_token_ids_are_those_of_the_vocabulary_file():
+    tokenizers = pytest.importorskip("tokenizers")
+    with open(jobs.tokenizer_file(), encoding="utf-8") as f:
+        definition = f.read()
+    encoder, slow = packing.Encoder(definition), tokenizers.Tokenizer.from_str(definition)
+    for text in ("a<|endoftext|> b", "<|endoftext|>", " " * 1_000_000 + "x", "\n" * 1_000_000, "é\u200b 1234  x", ""):
+        assert encoder.ids(text).tolist() == slow.encode(text, add_special_tokens=False).ids
+
+
+def test_packing_needs_no_more_sequences_than_best_fit():
+    rng = np.random.default_rng(3)
+    for lengths in (rng.integers(1, 1025, 20_000), np.minimum(rng.exponential(400, 20_000).astype(int) + 1, 1024), rng.integers(200, 700, 20_000)):
+        counts = dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True))))
+        room, best_fit = np.zeros(1025, int), 0
+        for size in sorted(lengths.tolist(), reverse=True):
+            fits = np.flatnonzero(room[size:])
+            left = fits[0] + size if len(fits) else 1024
+            room[left] -= bool(len(fits))
+            best_fit += not len(fits)
+            room[left - size] += 1
+        assert packing.PackingPlan(counts, 1024).n_sequences <= best_fit
+
+
 def test_repeated_chunks_leave_the_first_copy(spark):
     shared_dir(spark)
     lines = [f"line {i} of a made-up passage" for i in range(40)]
@@ -172,9 +194,9 @@ def test_licenses(docs, texts):
         assert min((p.at for p in r.places), default=None) == first and max((p.at for p in r.places), default=None) == last
         want = set()
         for line, t in enumerate((text or "").split("\n") if text is not None else []):
-            for template, label in licenses.TEMPLATES:
+            for template, label, telling in licenses.TEMPLATES:
                 t_words = set(template.split())
-                if len(t_words & set(brute.words(t))) >= 0.8 * len(t_words) - 1e-9:
+                if set(telling.split()) <= set(brute.words(t)) and len(t_words & set(brute.words(t))) >= 0.8 * len(t_words) - 1e-9:
                     want.add((line, label))
         assert {(b.line, b.label) for b in r.blocks} == want
 
@@ -190,6 +212,13 @@ def test_wrapped_notices_count_where_they_begin(spark):
     assert found == {1: [(2, "bsd", 1.0)], 2: [(0, "mpl-2", 1.0)], 3: [], 4: []}
 
 
+def test_other_licences_are_not_taken_for_known_ones(spark):
+    texts = ["Released under the GPL license", "Creative Commons Attribution 4.0 International License",
+             "This work is licensed under the GNU General Public License version 2"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.blocks == [] for r in licenses.scan_licenses(docs).collect())
+
+
 def test_url_verdicts(spark):
     rules = jobs.SITE_RULES + jobs.SPAM_PATTERNS
     urls = [None, "", "no scheme", "http://EXAMPLE.com/en/x?q", "https://a.www.example.com/en/", "ftp://x.net/fr/1#t",
@@ -234,6 +263,19 @@ def test_classifiers_on_held_out_documents(spark, name):
     assert judged.where(F.col("predicted") == F.col(label)).count() >= 0.95 * judged.count()
 
 
+@pytest.mark.parametrize("label", ["quality", "toxic"])
+def test_classifiers_read_texts_to_their_end(spark, label):
+    rnd = random.Random(6)
+    word = lambda: "".join(rnd.choice("bdfgklmnprstvaeiou") for _ in range(7))
+    common, ends = [word() for _ in range(300)], [[word() for _ in range(30)] for _ in (0, 1)]
+    text = lambda y: " ".join(rnd.choice(common) for _ in range(1500)) + " " + " ".join(rnd.choice(ends[y]) for _ in range(700))
+    docs = spark.createDataFrame([(i, text(i % 2)) for i in range(400)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", f"cast(doc_id % 2 as int) as {label}")
+    fit, score = (quality.fit_quality, quality.quality_score) if label == "quality" else (toxicity.fit_toxicity, toxicity.toxicity_score)
+    judged = docs.where(learning.held_out("doc_id")).select("doc_id", score("text", fit(docs, labels)).alias("score")).collect()
+    assert sum((r.score >= 0.5) == bool(r.doc_id % 2) for r in judged) >= 0.95 * len(judged)
+
+
 def test_classifiers_on_odd_rows(spark, docs):
     labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(40)] + [(None, 1, 1), (41, None, None)],
                                    "doc_id long, quality int, toxic int")
@@ -251,6 +293,7 @@ def test_folding_finds_disguised_terms():
     automaton = toxicity._automaton(lexicon, ("idiot box",))
     score = lambda t: toxicity._features([t], automaton)[0, 0]
     assert score("such an IDI0T!") > 0 and score("аn іdiоt") > 0 and score("1d1ots") > 0
+    assert score("\u201cidiot\u201d") > 0 and score("the \uff49\uff44\uff49\uff4f\uff54") > 0 and score("id\u200bi\u0301ot\u2014really") > 0
     assert score("the idiot box") == 0 and score("an antiidiot") == 0 and score(None) == 0
 
 
