@@ -200,31 +200,39 @@ def merge_batch(
 ) -> DataFrame:
     """Upsert ``batch`` into the table ``<out>/<name>`` by ``key``; a later row replaces a stored one.
 
-    The table is kept in parts, by default ``KEY_PARTS`` of them by a hash of
+    The table is partitioned, by default into ``KEY_PARTS`` parts by a hash of
     the key, and only those that the batch's keys fall in are read and
     rewritten.  ``part`` may be any expression over the key columns that is
     never NULL, for example a range of ids where most batches bring new ones.
-    Keys compare NULL-safely, so a NULL key is a value of its own.  A batch id
-    already committed is skipped, so replaying or restarting a batch changes
-    nothing.  Returns the table's content after the merge.
+    Keys compare NULL-safely, so a NULL key is a value of its own.
+
+    The merged rows are published first and then replace the table's
+    partitions.  A run that stops in between is mended by merging its batch
+    again, as restarted streams and loads do: the last batch's published rows
+    are put in place once more, and earlier batch ids are skipped.  So
+    replaying batches changes nothing.  Returns the table's content after the
+    merge.
     """
     spark = batch.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
     part = (F.pmod(F.xxhash64(*keys), F.lit(KEY_PARTS)) if part is None else part).cast("string")
-    if not sink.is_committed(spark, out, name, tag=batch_id):
-        incoming = batch.dropDuplicates(keys).persist()
-        touched = [r[0] for r in incoming.select(part).distinct().collect()]
-        merged, current = incoming, sink.read_parts(spark, out, name, touched)
-        if current is not None:
-            replaced = incoming.select([F.col(k).alias(f"_new_{k}") for k in keys])
-            same = reduce(lambda a, b: a & b, [current[k].eqNullSafe(replaced[f"_new_{k}"]) for k in keys])
-            merged = incoming.unionByName(current.join(replaced, same, "left_anti"))
-        # Rows of a part meet first, so a task writes few files; large parts are split again.
-        dealt = merged.withColumn(sink.PART, part).hint("rebalance", sink.PART)
-        sink.publish(dealt, out, name, tag=batch_id, count=False, parts=touched)
+    last = sink.latest_commit(spark, out, name)
+    current = sink.read_partitions(spark, out, name, batch.schema)
+    if last is None or not sink.is_committed(spark, out, name, tag=batch_id):
+        incoming = batch.dropDuplicates(keys).withColumn(sink.PART, part).persist()
+        touched = [r[0] for r in incoming.select(sink.PART).distinct().collect()]
+        replaced = incoming.select([F.col(k).alias(f"_new_{k}") for k in keys])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+        kept = current.where(F.col(sink.PART).isin(touched)).join(replaced, same, "left_anti")
+        merged = sink.publish(incoming.unionByName(kept), out, name, tag=batch_id, count=False)
         incoming.unpersist()
-    content = sink.read_parts(spark, out, name)
-    return batch.limit(0) if content is None else content
+    elif last["tag"] == batch_id:
+        merged = f"{out.rstrip('/')}/{name}/{last['attempt']}"
+    else:
+        return current.drop(sink.PART)
+    # Rows of a part meet first, so a task writes few files; large parts are split again.
+    sink.replace_partitions(spark.read.schema(current.schema).parquet(merged).hint("rebalance", sink.PART), out, name)
+    return sink.read_partitions(spark, out, name, batch.schema).drop(sink.PART)
 
 
 def id_range(key: str) -> Column:

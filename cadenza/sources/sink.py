@@ -8,12 +8,14 @@ commit row naming that folder.  Readers take the latest commit.  So:
 * a rerun replaces the table's content (a newer commit) instead of appending;
 * a run that stops mid-write leaves an uncommitted folder that no reader sees,
   and the restart simply writes and commits again;
-* a table kept in parts names in each commit the parts it wrote, and its content
-  is every part's latest commit, so an upsert leaves the other parts unwritten;
 * nothing is ever deleted -- older attempts stay until the storage's own
   retention policy removes them.
 
 The commit log holds one small row per commit; only its latest row is read.
+
+Tables that small batches change all the time are plain partitioned Parquet
+tables instead (:func:`replace_partitions`): Spark's dynamic partition overwrite
+replaces the partitions that have new rows and leaves the others alone.
 """
 
 from __future__ import annotations
@@ -21,18 +23,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 COMMIT_SCHEMA = StructType([
     StructField("attempt", StringType(), False),
     StructField("tag", StringType(), True),
     StructField("rows", LongType(), True),
     StructField("committed_at", TimestampType(), False),
-    StructField("parts", ArrayType(StringType()), True),
 ])
-# The partition column of tables kept in parts.
+# The partition column of tables that batches change in place.
 PART = "_part"
 
 
@@ -65,23 +67,18 @@ def is_committed(spark: SparkSession, base: str, name: str, tag: str | None = No
 
 
 def publish(df: DataFrame, base: str, name: str, tag: str | None = None,
-            partition_by: tuple[str, ...] = (), count: bool = True, parts: list[str] | None = None) -> str:
-    """Write ``df`` to a new attempt folder of ``<base>/<name>`` and commit it; returns the folder.
-
-    With ``parts``, the values that its column ``_part`` has, it replaces only
-    those parts of the table (see :func:`read_parts`).
-    """
+            partition_by: tuple[str, ...] = (), count: bool = True) -> str:
+    """Write ``df`` to a new attempt folder of ``<base>/<name>`` and commit it; returns the folder."""
     spark = df.sparkSession
     attempt = f"attempt={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
     path = f"{base.rstrip('/')}/{name}/{attempt}"
-    partition_by = partition_by if parts is None else (PART,)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     rows = spark.read.parquet(path).count() if count else None
     entry = spark.createDataFrame(
-        [(attempt, tag, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), parts)], COMMIT_SCHEMA
+        [(attempt, tag, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
     )
     entry.coalesce(1).write.mode("append").json(_log(base, name))
     return path
@@ -95,11 +92,22 @@ def read_published(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}/{last['attempt']}")
 
 
-def read_parts(spark: SparkSession, base: str, name: str, only: list[str] | None = None) -> DataFrame | None:
-    """The content of a table kept in parts, or of the parts in ``only``; None if there is none yet."""
-    log = commits(spark, base, name).select(F.explode("parts").alias("part"), "attempt", "committed_at")
-    if only is not None:
-        log = log.where(F.col("part").isin(only))
-    newest = log.groupBy("part").agg(F.max(F.struct("committed_at", "attempt"))["attempt"].alias("attempt"))
-    paths = [f"{base.rstrip('/')}/{name}/{r.attempt}/{PART}={r.part}" for r in newest.collect()]
-    return spark.read.parquet(*paths) if paths else None
+def _rows_folder(base: str, name: str) -> str:
+    return f"{base.rstrip('/')}/{name}/rows"
+
+
+def replace_partitions(df: DataFrame, base: str, name: str) -> None:
+    """Replace those partitions of the table ``<base>/<name>`` that ``df`` has rows for; ``_part`` names them."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART)
+    writer.parquet(_rows_folder(base, name))
+
+
+def read_partitions(spark: SparkSession, base: str, name: str, schema: StructType | str) -> DataFrame:
+    """A table that :func:`replace_partitions` wrote, with its column ``_part``; no rows if it was never written."""
+    declared = spark.createDataFrame([], schema).withColumn(PART, F.lit("")).schema
+    try:
+        return spark.read.schema(declared).parquet(_rows_folder(base, name))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], declared)
+        raise

@@ -12,8 +12,9 @@ Sinks:
 * append-only results go to a Parquet file sink, whose own commit log makes
   each micro-batch visible exactly once;
 * running aggregates use update mode and upsert each micro-batch's changed
-  rows into a published table (:func:`cadenza.plans.pipeline.merge_batch`),
-  of which only the parts that hold those rows are rewritten, tagged with the batch id so a replayed batch changes nothing.
+  rows into a partitioned table (:func:`cadenza.plans.pipeline.merge_batch`),
+  of which only the partitions that hold those rows are rewritten; a replayed
+  batch changes nothing.
 
 Deduplication state holds one key per distinct row seen; set the RocksDB
 state store (done by :func:`use_rocksdb_state`) so it can outgrow memory.
@@ -62,9 +63,8 @@ def _upsert_sink(out: str, name: str, key: list[str], part: Column | None = None
     return write
 
 
-def _published_or_empty(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
-    content = sink.read_parts(spark, out, name)
-    return spark.createDataFrame([], schema) if content is None else content
+def _upserted(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    return sink.read_partitions(spark, out, name, schema).drop(sink.PART)
 
 
 def ingest_sales_lines(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ def track_units(spark: SparkSession, source: str, out: str, files_per_trigger: i
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(_upsert_sink(out, "track_units", ["track_id"]))
     run_until_caught_up(writer, f"{out}/_checkpoints/track_units")
-    return _published_or_empty(spark, out, "track_units", "track_id bigint, units bigint, lines bigint")
+    return _upserted(spark, out, "track_units", "track_id bigint, units bigint, lines bigint")
 
 
 def last_purchase(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -110,7 +110,7 @@ def last_purchase(spark: SparkSession, source: str, out: str, files_per_trigger:
     )
     writer = latest.writeStream.outputMode("update").foreachBatch(_upsert_sink(out, "last_purchase", ["customer_id"]))
     run_until_caught_up(writer, f"{out}/_checkpoints/last_purchase")
-    return _published_or_empty(
+    return _upserted(
         spark, out, "last_purchase",
         "customer_id bigint, last_invoice_date timestamp_ntz, last_invoice_id bigint, invoice_count bigint",
     )
@@ -155,7 +155,7 @@ def country_daily_revenue(spark: SparkSession, line_source: str, invoice_source:
         _upsert_sink(out, "country_daily_revenue", ["billing_country", "day"], month)
     )
     run_until_caught_up(writer, f"{out}/_checkpoints/country_daily_revenue")
-    return _published_or_empty(
+    return _upserted(
         spark, out, "country_daily_revenue",
         "billing_country string, day date, paid decimal(38,2), units bigint, lines bigint",
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadenza.plans import pipeline
@@ -51,13 +52,40 @@ def test_incremental_load_keeps_orphan_lines_and_types(spark):
     assert sorted((r.invoice_line_id, r.quantity) for r in result.collect()) == [(11, 2), (12, -1)]
 
 
+def _files(content) -> dict[str, set[str]]:
+    """The files of every partition."""
+    found: dict[str, set[str]] = {}
+    for path in content.inputFiles():
+        found.setdefault(path.split("_part=")[1].split("/")[0], set()).add(path)
+    return found
+
+
 def test_a_small_batch_leaves_other_parts_unwritten(spark):
     out = _out(spark)
     part = F.floor(F.col("k") / 100)
-    pipeline.merge_batch(spark.range(1000).select(F.col("id").alias("k"), F.lit(0).alias("v")), out, "t", "k", "b1", part)
+    rows = spark.range(1000).select(F.col("id").alias("k"), F.lit(0).alias("v"))
+    before = _files(pipeline.merge_batch(rows, out, "t", "k", "b1", part))
     small = spark.createDataFrame([(205, 1), (1001, 1)], "k bigint, v int")
     content = pipeline.merge_batch(small, out, "t", "k", "b2", part)
-    written = {r.tag: sorted(r.parts) for r in sink.commits(spark, out, "t").collect()}
-    assert written == {"b1": [str(i) for i in range(10)], "b2": ["10", "2"]}
+    after = _files(content)
+    assert {p for p in after if after[p] != before.get(p)} == {"2", "10"} and set(before) == {str(i) for i in range(10)}
     assert content.count() == 1001 and {r.k for r in content.where("v = 1").collect()} == {205, 1001}
     assert pipeline.merge_batch(small.limit(0), out, "t", "k", "b3", part).count() == 1001
+
+
+def test_a_batch_that_stopped_before_its_rows_were_in_place_is_finished(spark, monkeypatch):
+    out = _out(spark)
+    one = spark.createDataFrame([(1, 10), (2, 20)], "k bigint, v bigint")
+    two = spark.createDataFrame([(2, 21), (3, 30)], "k bigint, v bigint")
+    pipeline.merge_batch(one, out, "t", "k", "b1")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sink, "replace_partitions", stop)
+        with pytest.raises(RuntimeError):
+            pipeline.merge_batch(two, out, "t", "k", "b2")
+    for batch_id, batch in (("b1", one), ("b2", two), ("b1", one)):
+        content = pipeline.merge_batch(batch, out, "t", "k", batch_id)
+    assert sorted(map(tuple, content.collect())) == [(1, 10), (2, 21), (3, 30)]
