@@ -21,7 +21,9 @@ from cadenza.plans import (
     catalogue,
     cohorts,
     countries,
+    cube,
     customers,
+    forecast,
     loyalty,
     matching,
     models,
@@ -452,3 +454,15 @@ def duplicate_customer_accounts(spark: SparkSession, store_dir: str) -> DataFram
 def genre_reach_overlap(spark: SparkSession, store_dir: str) -> DataFrame:
     out = output_dir(spark, store_dir, "genre_buyers")
     return approximate.genre_reach_overlap(open_distinct_store(spark, store_dir), out)
+
+
+def label_sales_statement(spark: SparkSession, store_dir: str) -> DataFrame:
+    return releases.label_sales_statement(open_distinct_store(spark, store_dir))
+
+
+def sales_cube(spark: SparkSession, store_dir: str) -> DataFrame:
+    return cube.sales_cube(open_distinct_store(spark, store_dir), output_dir(spark, store_dir, "sales_cube"))
+
+
+def revenue_forecast(spark: SparkSession, store_dir: str) -> DataFrame:
+    return forecast.revenue_forecast(open_distinct_store(spark, store_dir))
