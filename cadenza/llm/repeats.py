@@ -7,12 +7,14 @@ phrase share its ``core``, and only phrases whose core occurs again go on.
 They are first compared whole, which settles the inside of long repeats in
 one step per phrase.  Where phrases share a core but not all of their
 surroundings, at the ends of repeats, they are cut into shorter runs of starts
-and compared again, down to single starts.
+and compared again, down to single starts.  Strings count as equal if two hashes
+to different bases agree, 128 bits in all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +27,21 @@ from cadenza.llm.storage import saved
 GRAM = 16
 SLICE = 1 << 18
 STEPS = (16, 1)
-BASE = 0x9E3779B97F4A7C15
+BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
+
+
+@cache
+def _powers(base: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(SLICE * 2, base, np.uint64))
 
 
 class _Hasher:
     """Hashes of any substring of a text in constant time, from running sums."""
 
-    powers = np.multiply.accumulate(np.full(SLICE * 2, BASE, np.uint64))
-    inverses = np.multiply.accumulate(np.full(SLICE * 2, pow(BASE, -1, 1 << 64), np.uint64))
-
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, base: int = BASES[0]):
+        self.inverses = _powers(pow(base, -1, 1 << 64))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.powers[: len(data)], out=self.sums[1:])
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(base)[: len(data)], out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         mixed = (self.sums[end] - self.sums[start]) * self.inverses[start]
@@ -76,11 +81,10 @@ def _runs(data: np.ndarray, length: int, first: np.ndarray, n: np.ndarray, at: n
     A run belongs to the phrase break ``at``; it can hold the ``step`` starts
     that lie ``low`` to ``low + step - 1`` bytes before it.
     """
-    hasher = _Hasher(data)
-    core = hasher.of(at - low, at - low - step + 1 + length)
+    core = _Hasher(data).of(at - low, at - low - step + 1 + length)
     # Equal bytes must also lie alike around their phrase break to count as the same run.
-    whole = hasher.of(first, first + n - 1 + length) ^ (at - first).astype(np.uint64)
-    return core, whole * np.uint64(BASE)
+    whole = _Hasher(data, BASES[1]).of(first, first + n - 1 + length) ^ (at - first).astype(np.uint64)
+    return core, whole
 
 
 def _bytes(value: pa.Scalar) -> bytes:
