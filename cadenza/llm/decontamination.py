@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.storage import saved
+
 BLOCK_CHARS = 4_000_000
 # ASCII letters in lower case and digits stay, other ASCII characters separate words.
 WORD_BYTES = bytes(
@@ -122,32 +124,38 @@ def _matches_column(text: Column, items: _Items) -> Column:
     return search(text)
 
 
-def benchmark_matches(
-    text: Column | str, items: DataFrame, id_col: str = "item_id", text_col: str = "text", window: int = 10,
-    block_chars: int = BLOCK_CHARS,
-) -> Column:
-    """Longest verbatim matches of benchmark items in a text column.
+def with_benchmark_matches(
+    docs: DataFrame, items: DataFrame, text_col: str = "text", found_col: str = "found", window: int = 10,
+    item_id_col: str = "item_id", item_text_col: str = "text", block_chars: int = BLOCK_CHARS,
+) -> DataFrame:
+    """The documents with the longest verbatim matches of benchmark items in their texts.
 
-    Returns a struct column: ``n_words``, and ``matches`` with the first word,
-    the length in words and the item (its id as text).  Words are runs of
-    digits, letters and non-ASCII characters, in ASCII lower case.  A match has
-    at least ``window`` words; an item of fewer words must occur whole.  Null
-    and empty texts and items have no words; a null id counts as ''.
+    Adds the struct ``found_col`` (in place of a column of that name): ``n_words``,
+    and ``matches`` with the first word, the length in words and the item (its
+    id as text).  Words are runs of digits, letters and non-ASCII characters, in
+    ASCII lower case.  A match has at least ``window`` words; an item of fewer
+    words must occur whole.  Null and empty texts and items have no words; a
+    null id counts as ''.  Repeated rows stay, with equal matches.
 
-    The items reach the tasks in blocks of about ``block_chars`` characters,
-    as many as there are, so a large benchmark costs more passes, not memory.
+    The items are searched in blocks of about ``block_chars`` characters, one
+    pass over the documents each.  Every pass is stored before the next begins,
+    so a large benchmark costs more passes, but no more memory: the driver and
+    the tasks hold one block at a time.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    rows = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_id"), F.col(text_col).alias("_text"))
+    rows = items.select(
+        F.coalesce(F.col(item_id_col).cast("string"), F.lit("")).alias("_id"), F.col(item_text_col).alias("_text")
+    )
     chars = rows.agg(F.coalesce(F.sum(F.length("_text")), F.lit(0))).first()[0]
     blocks = max(1, math.ceil(chars / block_chars))
-    found = []
     for block in range(blocks):
         part = rows.where(F.pmod(F.xxhash64("_id", "_text"), F.lit(blocks)) == block).distinct()
-        found.append(_matches_column(text, _index_items(sorted(map(tuple, part.collect()), key=str), window)))
-    if blocks == 1:
-        return found[0]
-    return F.struct(found[0]["n_words"].alias("n_words"), F.concat(*[c["matches"] for c in found]).alias("matches"))
+        found = _matches_column(F.col(text_col), _index_items(sorted(map(tuple, part.collect()), key=str), window))
+        if block:
+            docs = saved(docs)
+            earlier = F.col(found_col)
+            found = F.struct(earlier["n_words"].alias("n_words"), F.concat(earlier["matches"], found["matches"]).alias("matches"))
+        docs = docs.withColumn(found_col, found)
+    return docs
 
 
 def words_covered(matches: Column | str) -> Column:

@@ -125,9 +125,9 @@ def tokenizer_file(folder: str | None = None) -> str:
 def benchmark_overlap(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How much of every document is verbatim benchmark text, and of which items."""
     docs = read(spark, corpus_dir, "documents").select("doc_id", "text")
-    found = decontamination.benchmark_matches("text", read(spark, corpus_dir, "benchmark"))
+    found = decontamination.with_benchmark_matches(docs, read(spark, corpus_dir, "benchmark"))
     items = F.array_sort(F.array_distinct(F.transform("found.matches", lambda m: m["item_id"])))
-    return docs.select("doc_id", found.alias("found")).select(
+    return found.select(
         "doc_id", "found.n_words",
         decontamination.words_covered("found.matches").alias("n_hit"),
         F.size(items).cast("long").alias("n_items"),

@@ -92,14 +92,30 @@ def test_repeated_bytes(docs, texts):
     assert got == brute.repeated_bytes(texts)
 
 
+def test_repeated_bytes_across_the_parts_of_a_long_text(spark):
+    rng = np.random.default_rng(7)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz "))
+
+    def text(n: int) -> str:
+        return "".join(rng.choice(letters, n))
+
+    passage = text(700)
+    long = text(repeats.SLICE - 300) + passage + text(5000) + passage[:199]
+    texts = [long, text(100) + passage + text(50), passage[1:200]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeats.remove_repeats(docs).select("doc_id", "n_bytes", "spans", F.sha2("kept", 256).alias("sha"))
+    got = [(r.n_bytes, sum(s.length for s in r.spans), len(r.spans), r.sha) for r in found.orderBy("doc_id").collect()]
+    assert got == brute.repeated_bytes(texts) and [g[1] for g in got] == [700, 700, 0]
+
+
 def test_benchmark_matches(spark, docs, texts):
     items = [(1, texts[4]), (2, "w3 w4 W5"), (3, None), (4, ""), (None, " ".join(f"w{i}" for i in range(20, 45))), (2, texts[4])]
     table = spark.createDataFrame(items, "item_id long, text string")
     want = [brute.overlap(t, [("" if i is None else i, x) for i, x in items])[:3] for t in texts]
     for block in (4_000_000, 50):  # one block of items, and several
-        found = decontamination.benchmark_matches("text", table, block_chars=block)
+        found = decontamination.with_benchmark_matches(docs, table, found_col="m", block_chars=block)
         names = F.array_distinct(F.transform("m.matches", lambda m: m["item_id"]))
-        got = docs.select("doc_id", found.alias("m")).select(
+        got = found.select(
             "doc_id", "m.n_words", decontamination.words_covered("m.matches"), F.size(names)
         )
         assert [r[1:] for r in rows_of(got)] == want
