@@ -36,8 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir: str)
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage."""
-    found = decontamination.benchmark_matches("text", jobs.read(spark, corpus_dir, "benchmark"))
-    return docs.where(F.size(found["matches"]) == 0)
+    shared_dir(spark)
+    found = f"found_{uuid.uuid4().hex}"  # no column of the documents
+    searched = decontamination.with_benchmark_matches(docs, jobs.read(spark, corpus_dir, "benchmark"), found_col=found)
+    return searched.where(F.size(F.col(found)["matches"]) == 0).drop(found)
 
 
 def pack(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
