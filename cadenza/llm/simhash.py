@@ -165,8 +165,12 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     repeated deliveries of a document leave one row.
     """
     # Stored with their numbers: a second reading could number the rows differently.
-    rows = saved(docs.withColumns({"_row": F.monotonically_increasing_id(), "_print": simhash(text_col, shingle)}))
-    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "_row")
+    # A document's columns stay in one struct, where no name can clash with those added here.
+    rows = saved(docs.select(
+        F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row"), simhash(text_col, shingle).alias("_print")
+    ))
+    own_id = F.col("_doc")[id_col]
+    place = F.struct(own_id.isNull().alias("no_id"), own_id.alias("id"), "_row")
     distinct = rows.groupBy(F.col("_print").alias("fingerprint")).agg(F.min(place).alias("_least")).checkpoint()
     kept = _with_root(distinct).groupBy("root").agg(F.min("_least").alias("_least")).select("_least._row")
-    return rows.join(kept, "_row", "left_semi").select(*[rows[f"`{c}`"] for c in docs.columns])
+    return rows.join(kept, "_row", "left_semi").select("_doc.*")
