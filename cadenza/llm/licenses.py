@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.text import spaced_words
+from cadenza.llm.text import let, spaced_words
 
 # (words that stand together, label)
 PHRASES = (
@@ -41,11 +41,6 @@ TEMPLATES = (
 )
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with the value worked out once, not once per element of an inner lambda."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def phrase_places(spaced: Column | str, phrase: str) -> Column:
     """Every place where the phrase's words stand together, as word numbers from 0.
 
@@ -66,7 +61,7 @@ def phrase_places(spaced: Column | str, phrase: str) -> Column:
 
     none = F.array().cast("array<int>")
     return F.when(
-        F.contains(spaced, F.lit(f" {phrase} ")), _let(F.split(F.trim(spaced), " "), places)
+        F.contains(spaced, F.lit(f" {phrase} ")), let(F.split(F.trim(spaced), " "), places)
     ).otherwise(none)
 
 
@@ -90,9 +85,9 @@ def _blocks(text: Column | str, length: int) -> Column:
                 F.slice(F.flatten(F.slice(heads, i + 2, length)), 1, length).alias("next"),
             ))
 
-        return _let(heads, block)
+        return let(heads, block)
 
-    return _let(F.filter(F.transform(F.split(text, "\n"), words), lambda x: x["own"][0] != ""), blocks)
+    return let(F.filter(F.transform(F.split(text, "\n"), words), lambda x: x["own"][0] != ""), blocks)
 
 
 def similar_blocks(

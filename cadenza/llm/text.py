@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +21,8 @@ def spaced_words(text: Column | str) -> Column:
     """The words in lower case, each between single spaces; one space if there are none."""
     spaced = F.regexp_replace(ascii_lower(text), BETWEEN_WORDS, " ")
     return F.regexp_replace(F.concat(F.lit(" "), F.coalesce(spaced, F.lit("")), F.lit(" ")), "  +", " ")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value worked out once, not once per element of an inner lambda."""
+    return F.element_at(F.transform(F.array(value), body), 1)

@@ -201,6 +201,37 @@ def test_short_repeated_passages_go_wherever_they_stand(spark):
     assert found == {i: (w, t.count("\n") - w.count("\n")) for i, (t, w) in enumerate(zip(texts, want))}
 
 
+def test_repeated_passages_between_random_lines(spark):
+    """Against a plain search for every pair of lines that occurs earlier."""
+    shared_dir(spark)
+    rnd = random.Random(11)
+    stock = [[f"made-up line {k} of passage {p}" for k in range(rnd.choice([1, 2, 3, 9, 30]))] for p in range(25)]
+    texts = []
+    for _ in range(150):
+        parts = [rnd.choice(stock) if rnd.random() < 0.6 else [f"own line {rnd.random()}"] * rnd.choice([1, 1, 4]) for _ in range(6)]
+        lines = [line for part in parts for line in part[rnd.choice([0, 0, 1]):]]
+        texts.append("\n".join(lines) or "x")
+    first, want = {}, []
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for at, pair in enumerate(zip(lines, lines[1:])):
+            doc, place = first.setdefault(pair, (i, at))
+            if doc != i or at > place + 1:
+                gone |= {at, at + 1}
+        want.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    assert {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs).collect()} == dict(enumerate(want))
+
+
+def test_lines_with_equal_hashes_stay(spark, monkeypatch):
+    shared_dir(spark)
+    texts = [f"made-up line {i}\nand {i} after it\nand {i} at the end" for i in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:2])), "doc_id long, text string")
+    monkeypatch.setattr(line_chunks, "_hash", lambda *values: F.lit(4).cast("long"))
+    found = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert [found[i] for i in range(8)] == texts and found[8] == ""
+
+
 def test_licenses(docs, texts):
     found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     for i, text in enumerate(texts):
