@@ -84,10 +84,10 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Licence notices of every document: exact phrases, and lines close to a known notice."""
+    """Licence notices of every document: exact phrases, and passages close to a known notice."""
     found = licenses.scan_licenses(read(spark, corpus_dir, "documents").select("doc_id", "text"))
     base = F.transform("places", lambda p: p["label"])
-    more = F.transform("blocks", lambda b: b["label"])
+    more = F.transform("passages", lambda p: p["label"])
     at = F.transform("places", lambda p: p["at"])
     return found.select(
         "doc_id", "n_words",

@@ -1,15 +1,14 @@
-"""Licence notices: exact phrases, and text blocks that hold most of a template's words.
-
-The template scan is a set-similarity join on containment.  Tokens are ordered
-by how many blocks of the whole corpus hold them, rarest first.  A block that
-holds the required share of a template must hold one of the template's first
-few tokens (prefix filter), must be long enough (length filter), and must have
-enough tokens left after the first one they share (positional filter).  Only
-blocks that pass all three are compared in full.
-
-A notice may be wrapped over several lines, so a block is a line together with
-as many of the words after it as the longest template has.  Words of two lines
-count together only if they stand as close as in the template.
+"""Licence notices: exact phrases, and passages that hold most of a template's words.
+
+The template scan is a set-similarity join on containment.  Texts are cut into
+blocks that overlap by the longest template.  Template words are ordered by how
+many blocks of the whole corpus hold them, rarest first.  A block that holds
+the required share of a template must hold one of the template's first few
+words (prefix filter), must hold enough template words (length filter), and
+must have enough of them left after the first one they share (positional
+filter).  Only blocks that pass all three are compared in full: some passage as
+long as the template must hold the share, so words scattered over a long text
+are no notice, while a notice may be wrapped over several lines.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.storage import saved
 from cadenza.llm.text import let, spaced_words
 
 # (words that stand together, label)
@@ -69,85 +69,71 @@ def _labelled_place(label: str):
     return lambda i: F.struct(i.cast("long").alias("at"), F.lit(label).alias("label"))
 
 
-def _blocks(text: Column | str, length: int) -> Column:
-    """Every line with words: its number, its words, and the ``length`` words that follow it."""
+def _template_sets(templates: Sequence[tuple[str, str, str]], threshold: float) -> list[tuple[set[str], int, int, str, list[str]]]:
+    """Distinct words, length, words needed, label and telling words of every template."""
+    sets = [(set(t.split()), len(t.split()), label, telling.split()) for t, label, telling in templates]
+    return [(words, n, math.ceil(threshold * len(words) - 1e-9), label, telling) for words, n, label, telling in sets]
 
-    def words(line: Column, i: Column) -> Column:
-        return F.struct(i.alias("line"), F.split(F.trim(spaced_words(line)), " ").alias("own"))
 
-    def blocks(lines: Column) -> Column:
-        heads = F.transform(lines, lambda x: F.slice(x["own"], 1, length))
+def _strings(values: Sequence[str]) -> Column:
+    return F.array(*[F.lit(v) for v in values]).cast("array<string>")
 
-        def block(heads: Column) -> Column:
-            # Each line has a word, so ``length`` lines are enough.
-            return F.transform(lines, lambda x, i: F.struct(
-                x["line"].alias("line"), x["own"].alias("own"),
-                F.slice(F.flatten(F.slice(heads, i + 2, length)), 1, length).alias("next"),
-            ))
 
-        return let(heads, block)
+def _blocks(words: Column, templates: Sequence[tuple]) -> Column:
+    """Blocks of a text that hold as many template words as the smallest template needs.
 
-    return let(F.filter(F.transform(F.split(text, "\n"), words), lambda x: x["own"][0] != ""), blocks)
+    Every passage as long as a template begins in the first ``starts`` words of one block and ends in the same block.
+    """
+    longest = max(n for _, n, *_ in templates)
+    starts = 4 * longest
+    known = _strings(sorted(set().union(*[t[0] for t in templates])))
 
+    def block(first: Column) -> Column:
+        own = F.slice(words, first + 1, starts + longest - 1)
+        return F.struct(
+            first.alias("first"), F.lit(starts).alias("starts"), own.alias("words"), F.array_intersect(known, own).alias("held")
+        )
 
-def similar_blocks(
-    docs: DataFrame, keys: Sequence[str], text_col: str = "text",
-    templates: Sequence[tuple[str, str, str]] = TEMPLATES, threshold: float = 0.8,
-) -> DataFrame:
-    """Every line that holds or begins a text with at least ``threshold`` of a template's distinct words.
+    every = F.transform(F.sequence(F.lit(0), F.size(words) - 1, F.lit(starts)), block)
+    return F.filter(every, lambda b: F.size(b["held"]) >= min(need for _, _, need, *_ in templates))
 
-    Words that tell the template's licence from others must be among them.
 
-    Returns the key columns with ``line`` (from 0), ``label`` and ``containment``
-    (the best of the label's templates).  Null and empty texts have no line;
-    repeated rows return repeated keys once.
-    """
-    sets = [(sorted(set(t.split())), len(t.split()), label, telling.split()) for t, label, telling in templates]
-    vocabulary = sorted({w for words, *_ in sets for w in words})
-    lines = docs.select(F.explode(F.split(text_col, "\n")).alias("_text"))
-    words = lines.select(F.split(F.trim(spaced_words("_text")), " ").alias("_words"))
-    known = F.array(*[F.lit(w) for w in vocabulary])
-    # How many lines hold each template word: at most one row per word of the templates.
-    seen = dict(
-        words.select(F.explode(F.array_intersect(known, "_words")).alias("token")).groupBy("token").count().collect()
-    )
-    order = sorted(vocabulary, key=lambda w: (seen.get(w, 0), w))
+def _similar_passages(blocks: DataFrame, keys: Sequence[str], templates: Sequence[tuple]) -> DataFrame:
+    """The key columns with ``at``, ``label`` and ``containment`` of every passage close to a template."""
+    # How many blocks hold each template word: at most one row per word of the templates.
+    seen = dict(blocks.select(F.explode("held").alias("token")).groupBy("token").count().collect())
+    order = sorted(set().union(*[t[0] for t in templates]), key=lambda w: (seen.get(w, 0), w))
     prefixes = []
-    for template, length, label, telling in sets:
-        need = math.ceil(threshold * len(template) - 1e-9)
-        ranked = [w for w in order if w in template]
+    for words, length, need, label, telling in templates:
+        ranked = [w for w in order if w in words]
         prefixes += [
-            F.struct(F.lit(w).alias("token"), F.lit(i).alias("_i"), F.lit(need).alias("need"), F.lit(label).alias("label"),
-                     F.lit(length).alias("_length"), F.array(*[F.lit(t) for t in telling]).cast("array<string>").alias("_telling"),
-                     F.array(*[F.lit(t) for t in ranked]).alias("_template"))
+            F.struct(
+                F.lit(w).alias("token"), F.lit(i).alias("_i"), F.lit(need).alias("_need"), F.lit(length).alias("_length"),
+                F.lit(label).alias("label"), _strings(telling).alias("_telling"), _strings(ranked).alias("_template"),
+            )
             for i, w in enumerate(ranked[: len(ranked) - need + 1])
         ]
-    index = docs.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
-    ordered = F.array(*[F.lit(w) for w in order])
-    longest = max((length for _, length, *_ in sets), default=1)
-    tail = F.slice("own", F.greatest(F.size("own") - longest + 1, F.lit(1)), longest)
-    blocks = docs.select(*keys, F.inline(_blocks(text_col, longest))).select(
-        *keys, "line", F.array_intersect(ordered, "own").alias("_own"), F.size(tail).alias("_n_tail"), F.concat(tail, "next").alias("_near"),
-        F.array_intersect(ordered, F.concat("own", "next")).alias("_block"),
-    )
-    left = F.least(F.size("_template") - F.col("_i"), F.size("_block") - F.col("_j"))
-    shared = F.size(F.array_intersect("_block", "_template"))
-
-    def begun_at(i: Column) -> Column:
-        """Template words in a text of the template's length that begins with one of them."""
-        held = F.size(F.array_intersect(F.slice("_near", i, F.col("_length")), F.col("_template")))
-        return F.when(F.array_contains("_template", F.get("_near", i - 1)), held).otherwise(0)
-
-    begun = F.array_max(F.transform(F.sequence(F.lit(1), F.col("_n_tail")), begun_at))
-    held = F.greatest(F.size(F.array_intersect("_own", "_template")), begun)
+    index = blocks.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
+
+    def passage(i: Column) -> Column:
+        own = F.slice("words", i, F.col("_length"))
+        held = F.size(F.array_intersect("_template", own))
+        close = (held >= F.col("_need")) & (F.size(F.array_except("_telling", own)) == 0)
+        return F.when(F.array_contains("_template", F.get("words", i - 1)) & close, F.struct(
+            (F.col("first") + i - 1).cast("long").alias("at"), "label", (held / F.size("_template")).alias("containment"),
+        ))
+
+    begins = F.sequence(F.lit(1), F.least("starts", F.size("words")))
+    shared = F.array_intersect("_held", "_template")
     return (
-        blocks.select(*keys, "line", "_own", "_n_tail", "_near", "_block", F.posexplode("_block").alias("_j", "token"))
+        blocks.withColumn("_held", F.array_intersect(_strings(order), "held"))
+        .select(*keys, "first", "starts", "words", "_held", F.posexplode("_held").alias("_j", "token"))
         .join(F.broadcast(index), "token")  # the templates' own words
-        .where((F.size("_block") >= F.col("need")) & (left >= F.col("need")))
-        .where((shared >= F.col("need")) & (F.size(F.array_except("_telling", "_block")) == 0))
-        .where(held >= F.col("need"))
-        .groupBy(*keys, "line", "label")
-        .agg(F.max(held / F.size("_template")).alias("containment"))
+        .where(F.least(F.size("_template") - F.col("_i"), F.size("_held") - F.col("_j")) >= F.col("_need"))
+        .where((F.size(shared) >= F.col("_need")) & (F.get(shared, F.lit(0)) == F.col("token")))
+        .select(*keys, F.inline(F.filter(F.transform(begins, passage), F.isnotnull)))
+        .groupBy(*keys, "at", "label")
+        .agg(F.max("containment").alias("containment"))
     )
 
 
@@ -159,35 +145,36 @@ def scan_licenses(
     """Licence findings of every document, one row per input row.
 
     Returns the id, ``n_words``, ``places`` (``array<struct<at, label>>`` of the
-    exact phrases, by position), ``blocks`` (``array<struct<line, label,
-    containment>>`` of the template scan) and ``score``: 1 with an exact phrase,
-    else the best containment, else 0.  A null text counts as an empty one;
-    rows with equal id and text get equal findings.
+    exact phrases, by position), ``passages`` (``array<struct<at, label,
+    containment>>``) and ``score``: 1 with an exact phrase, else the best
+    containment, else 0.  A passage begins with a word of the template, is as
+    long as the template (or ends with the text), and holds at least
+    ``threshold`` of its distinct words, among them those that tell its licence
+    from others; ``at`` counts words from 0.  A null text counts as an empty
+    one; rows with equal id and text get equal findings.
     """
-    rows = docs.select(
-        F.col(id_col), F.xxhash64(text_col).alias("_text_key"), spaced_words(text_col).alias("_spaced")
-    )
+    sets = _template_sets(templates, threshold)
     places = [
         F.transform(phrase_places("_spaced", phrase), _labelled_place(label)) for phrase, label in phrases
     ]
-    counted = rows.select(
-        id_col, "_text_key",
-        (F.length("_spaced") - F.length(F.replace("_spaced", F.lit(" "))) - 1).cast("long").alias("n_words"),
-        F.array_sort(F.concat(*places)).alias("places"),
-    )
-    keyed = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_key"), F.col(text_col).alias("_text"))
-    blocks = (
-        similar_blocks(keyed, ["_id", "_key"], "_text", templates, threshold)
-        .groupBy("_id", "_key")
-        .agg(F.array_sort(F.collect_list(F.struct("line", "label", "containment"))).alias("blocks"))
+    rows = saved(
+        docs.select(F.col(id_col), F.xxhash64(text_col).alias("_key"), spaced_words(text_col).alias("_spaced")).select(
+            id_col, "_key",
+            (F.length("_spaced") - F.length(F.replace("_spaced", F.lit(" "))) - 1).cast("long").alias("n_words"),
+            F.array_sort(F.concat(*places)).alias("places"),
+            let(F.split(F.trim("_spaced"), " "), lambda words: _blocks(words, sets)).alias("_blocks"),
+        )
     )
-    none = F.array().cast("array<struct<line:int,label:string,containment:double>>")
-    joined = counted.join(
-        blocks, counted[id_col].eqNullSafe(blocks["_id"]) & (counted["_text_key"] == blocks["_key"]), "left"
+    blocks = rows.select(F.col(id_col).alias("_id"), F.col("_key").alias("_text"), F.inline("_blocks"))
+    passages = (
+        _similar_passages(blocks, ["_id", "_text"], sets)
+        .groupBy("_id", "_text")
+        .agg(F.array_sort(F.collect_list(F.struct("at", "label", "containment"))).alias("passages"))
     )
-    found = F.coalesce("blocks", none)
-    best = F.coalesce(F.array_max(F.transform(found, lambda b: b["containment"])), F.lit(0.0))
+    joined = rows.join(passages, rows[id_col].eqNullSafe(passages["_id"]) & (rows["_key"] == passages["_text"]), "left")
+    found = F.coalesce("passages", F.array().cast("array<struct<at:bigint,label:string,containment:double>>"))
+    best = F.coalesce(F.array_max(F.transform(found, lambda p: p["containment"])), F.lit(0.0))
     return joined.select(
-        id_col, "n_words", "places", found.alias("blocks"),
+        id_col, "n_words", "places", found.alias("passages"),
         F.when(F.size("places") > 0, 1.0).otherwise(best).alias("score"),
     )

@@ -66,6 +66,19 @@ def license_row(text, phrases):
     return len(w), len(at), min(at, default=None), max(at, default=None), ",".join(sorted({x for _, x in places}))
 
 
+def license_passages(text, templates, threshold=0.8):
+    """First word, label and containment of every passage close to a template."""
+    w, found = words(text), {}
+    for template, label, telling in templates:
+        t = template.split()
+        for i in range(len(w)):
+            own = set(w[i:i + len(t)])
+            share = len(own & set(t)) / len(set(t))
+            if w[i] in t and share >= threshold - 1e-9 and set(telling.split()) <= own:
+                found[i, label] = max(share, found.get((i, label), 0))
+    return sorted((i, label, share) for (i, label), share in found.items())
+
+
 def repeated_bytes(texts, size=200):
     """Per text: bytes, removed bytes, removed runs and the hash of the rest."""
     data = [(t or "").encode() for t in texts]

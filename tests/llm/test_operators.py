@@ -239,31 +239,31 @@ def test_licenses(docs, texts):
         r = found[i]
         assert (r.n_words, len(r.places)) == (n, places)
         assert min((p.at for p in r.places), default=None) == first and max((p.at for p in r.places), default=None) == last
-        want = set()
-        for line, t in enumerate((text or "").split("\n") if text is not None else []):
-            for template, label, telling in licenses.TEMPLATES:
-                t_words = set(template.split())
-                if set(telling.split()) <= set(brute.words(t)) and len(t_words & set(brute.words(t))) >= 0.8 * len(t_words) - 1e-9:
-                    want.add((line, label))
-        assert {(b.line, b.label) for b in r.blocks} == want
+        assert [tuple(p) for p in r.passages] == brute.license_passages(text, licenses.TEMPLATES)
+        assert r.score == (1.0 if places else max((p.containment for p in r.passages), default=0.0))
 
 
-def test_wrapped_notices_count_where_they_begin(spark):
+def test_notices_are_found_wherever_they_stand(spark):
     wrapped = """# Copyright of a made-up firm
 
 # Redistribution and use in source and binary forms, with or without
 # modification, are permitted"""
-    late = " ".join(["river"] * 40) + " this source code form is\n\nsubject to the\nterms of the mozilla\npublic license"
-    docs = spark.createDataFrame([(1, wrapped), (2, late), (3, "redistribution and use\nof rivers"), (4, "wir gehen mit\nlicensed under the river license")], "doc_id long, text string")
-    found = {r.doc_id: [tuple(b) for b in r.blocks] for r in licenses.scan_licenses(docs).collect()}
-    assert found == {1: [(2, "bsd", 1.0)], 2: [(0, "mpl-2", 1.0)], 3: [], 4: []}
+    notice = "This Source Code Form is\n\nsubject to the\nterms of the Mozilla\nPublic License"
+    texts = [wrapped, "redistribution and use\nof rivers", "wir gehen mit\nlicensed under the river license"]
+    texts += [" ".join(["river"] * n) + " " + notice + " stone" * 90 for n in range(40, 80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(p) for p in r.passages] for r in licenses.scan_licenses(docs).collect()}
+    assert found == {i: brute.license_passages(t, licenses.TEMPLATES) for i, t in enumerate(texts)}
+    assert (6, "bsd", 1.0) in found[0] and found[1] == found[2] == []
+    assert all((n, "mpl-2", 1.0) in found[n - 37] for n in range(40, 80))
 
 
 def test_other_licences_are_not_taken_for_known_ones(spark):
+    scattered = " ".join(f"{w} river stone cloud green paper seven walks" for t, *_ in licenses.TEMPLATES for w in t.split())
     texts = ["Released under the GPL license", "Creative Commons Attribution 4.0 International License",
-             "This work is licensed under the GNU General Public License version 2"]
+             "This work is licensed under the GNU General Public License version 2", scattered]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert all(r.blocks == [] for r in licenses.scan_licenses(docs).collect())
+    assert all(r.passages == [] for r in licenses.scan_licenses(docs).collect())
 
 
 def test_url_verdicts(spark):
