@@ -10,10 +10,9 @@ with the number of rules.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.text import ascii_lower
@@ -21,40 +20,41 @@ from cadenza.llm.text import ascii_lower
 TOKEN_BREAK = "[^0-9a-z]+"
 
 
-def _rule_row(pattern: str, verdict: str) -> tuple[str, str, bool, str, list[str]]:
-    """pattern, verdict, whether it is a site rule, its regular expression and its whole literal tokens."""
-    site = "*" not in pattern
-    if site:
-        host, slash, path = pattern.partition("/")
-        regex = rf"^(?:[^/]*\.)?{re.escape(host.lower())}(?=/|$){re.escape(slash + path)}"
-        bounded = "/" + host.lower() + slash + path.lower()
-    else:
-        regex = r"(?s)^" + ".*".join(re.escape(part) for part in pattern.split("*")) + "$"
-        bounded = "/" + pattern.lower() + "/"
-    # A token counts only if the pattern also fixes what stands on both sides of it.
-    tokens = re.findall(r"(?<=[^0-9a-z*])[0-9a-z]+(?=[^0-9a-z*])", bounded)
-    return pattern, verdict, site, regex, sorted(set(tokens)) or [""]
+def _listed(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    rows = [F.struct(F.lit(p).alias("rule"), F.lit(v).alias("verdict")) for p, v in dict.fromkeys(rules)]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
 
+def _literally(text: Column) -> Column:
+    """A regular expression that fits just this text."""
+    return F.regexp_replace(text, r"([\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])", r"\\$1")
 
-def _rule_table(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per rule and token, planned as literals so that its size is known."""
-    rows = [_rule_row(*r) for r in dict.fromkeys(rules)]
-    structs = [
-        F.struct(
-            F.lit(p).alias("rule"), F.lit(v).alias("verdict"), F.lit(s).alias("site"), F.lit(x).alias("regex"),
-            F.array(*[F.lit(t) for t in tokens]).alias("tokens"),
-        )
-        for p, v, s, x, tokens in rows
-    ]
-    table = spark.range(1).select(F.inline(F.array(*structs)))
-    return table.select("rule", "verdict", "site", "regex", F.explode("tokens").alias("token"))
+
+def _rule_table(rules: DataFrame) -> DataFrame:
+    """One row per rule and whole literal token, with the rule's regular expression; an empty token if it has none."""
+    rule, site = F.col("rule"), ~F.contains("rule", F.lit("*"))
+    host = F.substring_index(rule, "/", 1)
+    path = F.substr(rule, F.length(host) + F.lit(1))
+    regex = F.when(site, F.concat(
+        F.lit(r"^(?:[^/]*\.)?"), _literally(ascii_lower(host)), F.lit("(?=/|$)"), _literally(path)
+    )).otherwise(F.concat(F.lit("(?s)^"), F.replace(_literally(rule), F.lit(r"\*"), F.lit(".*")), F.lit("$")))
+    bounded = F.concat(F.lit("/"), ascii_lower(rule), F.when(site, "").otherwise("/"))
+    # A token counts only if the pattern also fixes what stands on both sides of it.
+    tokens = F.regexp_extract_all(bounded, F.lit("(?<=[^0-9a-z*])[0-9a-z]+(?=[^0-9a-z*])"), F.lit(0))
+    return rules.where("rule is not null").select(
+        "rule", "verdict", site.alias("site"), regex.alias("regex"),
+        F.explode(F.when(F.size(tokens) > 0, F.array_distinct(tokens)).otherwise(F.array(F.lit("")))).alias("token"),
+    )
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[tuple[str, str]], url_col: str = "url", default: str = "allow"
+    pages: DataFrame, rules: Sequence[tuple[str, str]] | DataFrame, url_col: str = "url", default: str = "allow"
 ) -> DataFrame:
     """Host, path, deciding rule and verdict of every row's URL.
 
+    ``rules`` is a short list of (rule, verdict), or a table of any size with
+    these two columns, such as a public blocklist; its null rules are ignored.
+
     Returns the input's columns and one struct column ``judged`` with the
     fields ``host, path, rule, pattern, verdict`` (an input column of that name
     is replaced).  ``host`` runs from after the first ``://`` to ``/``, ``?``, ``#``
@@ -69,7 +69,8 @@ def judge_urls(
     rest = F.when(F.contains(url, F.lit("://")), F.substr(url, F.locate("://", url) + F.lit(3))).otherwise(F.lit(""))
     host = F.coalesce(F.regexp_extract(rest, "^[^/?#]*", 0), F.lit(""))
     path = F.coalesce(F.regexp_extract(F.substr(rest, F.length(host) + F.lit(1)), "^[^?#]*", 0), F.lit(""))
-    if not rules:
+    listed = not isinstance(rules, DataFrame)
+    if listed and not rules:
         none = F.lit(None).cast("string")
         return pages.withColumn("judged", F.struct(
             ascii_lower(host).alias("host"), path.alias("path"), none.alias("rule"), none.alias("pattern"),
@@ -81,18 +82,18 @@ def judge_urls(
         "_url", "_key",
         F.explode(F.array_distinct(F.concat(F.split(ascii_lower("_key"), TOKEN_BREAK), F.array(F.lit(""))))).alias("token"),
     )
-    table = F.broadcast(_rule_table(pages.sparkSession, rules))  # the caller's own list
-    seen = (
-        tokens.join(F.broadcast(table.select("token").distinct()), "token").groupBy("token").agg(F.count("*").alias("n"))
-    )
+    # A list written by hand fits every task; how to join a table is left to its size.
+    small = F.broadcast if listed else lambda found: found
+    table = _rule_table(_listed(pages.sparkSession, rules) if listed else rules.select("rule", "verdict"))
+    seen = tokens.join(small(table.select("token").distinct()), "token").groupBy("token").agg(F.count("*").alias("n"))
     index = (
-        table.join(seen, "token", "left")
+        small(table).join(seen, "token", "left")
         .groupBy("rule", "verdict", "site", "regex")
         .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token")).alias("rarest"))
         .select("rule", "verdict", "site", "regex", F.col("rarest.token").alias("token"))
     )
     best = (
-        tokens.join(F.broadcast(index), "token")
+        tokens.join(small(index), "token")
         .where(F.rlike("_key", F.col("regex")))
         .groupBy("_url")
         .agg(F.min(F.struct(~F.col("site"), -F.length("rule"), "rule", "verdict", "site")).alias("_best"))

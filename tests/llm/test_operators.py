@@ -278,6 +278,20 @@ def test_url_verdicts(spark):
     assert url_rules.judge_urls(pages, ()).where("judged.verdict = 'allow'").count() == len(urls) + 4
 
 
+def test_url_rules_from_a_table(spark):
+    shared_dir(spark)
+    listed = [(f"site{i}.example/a.b-{i}/", "block") for i in range(3000)] + [("Site7.example/", "allow"), ("*x+(y)*", "block"), (None, "block")]
+    rules = spark.createDataFrame(listed, "rule string, verdict string")
+    urls = [f"http://www.SITE{i}.example/a{dot}b-{i}/page" for i in range(0, 3000, 50) for dot in ".x"] + ["http://site7.example/", "a://b/x+(y)", "a://b/xxy"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = {r.url: (r.judged.verdict, r.judged.rule, r.judged.pattern) for r in url_rules.judge_urls(pages, rules).collect()}
+    for i in range(0, 3000, 50):
+        assert found[f"http://www.SITE{i}.example/a.b-{i}/page"] == ("block", f"site{i}.example/a.b-{i}/", None)
+        assert found[f"http://www.SITE{i}.example/axb-{i}/page"] == ("allow", None, None)
+    assert [found[u] for u in urls[-3:]] == [("allow", "Site7.example/", None), ("block", None, "*x+(y)*"), ("allow", None, None)]
+    assert url_rules.judge_urls(pages, rules.limit(0)).where("judged.verdict = 'allow'").count() == len(urls)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     made = rng.normal(size=(1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
