@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,27 +25,51 @@ def sales_totals(store: Store) -> DataFrame:
     store = store.distinct()
     invoices = store.invoices.select("invoice_id", "customer_id", "billing_country", month_start("invoice_date").alias("month"))
     lines = (
-        store.lines.groupBy("invoice_id", "track_id").agg(F.sum("quantity").alias("units"), F.sum(paid_amount()).alias("paid"))
+        store.lines.select("invoice_id", "track_id", F.col("quantity").alias("units"), paid_amount().alias("paid"))
         .join(store.tracks.select("track_id", "genre_id", "media_type_id"), "track_id")
-        .join(invoices, "invoice_id")
+        .join(invoices, "invoice_id").repartition("invoice_id")
     )
-    subsets = [list(s) for size in range(len(DIMENSIONS) + 1) for s in combinations(DIMENSIONS, size)]
-    name = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in DIMENSIONS])
-    level = ["dimensions", *DIMENSIONS]
-    # Invoice by invoice, then buyer by buyer: both distinct counts become plain ones,
-    # and the rows of a large total are summed in many tasks.
-    per_invoice = lines.groupingSets([[*s, "customer_id", "invoice_id"] for s in subsets], *DIMENSIONS, "customer_id", "invoice_id").agg(
-        name.alias("dimensions"), F.sum("units").alias("units"), F.sum("paid").alias("paid")
+    sums = F.sum("units").alias("units"), F.sum("paid").alias("paid")
+    # An invoice has one month, country and buyer, so only genre and format are totalled
+    # invoice by invoice; month and country follow buyer by buyer.  Both distinct counts
+    # become plain ones, and rows are multiplied only where they lie, not before a shuffle.
+    products, times = ["by_genre", "by_media", "genre_id", "media_type_id"], ["by_month", "by_country", "month", "billing_country"]
+    buyer = ["customer_id", "billing_country", "month"]
+    per_product = lines.groupBy("invoice_id", *buyer, "genre_id", "media_type_id").agg(*sums)
+    per_invoice = _subtotalled(per_product, products).groupBy("invoice_id", *buyer, *products).agg(*sums)
+    per_month = (
+        per_invoice.repartition("customer_id", *products).groupBy(*buyer, *products)
+        .agg(*sums, F.count("*").alias("invoices"))
     )
-    per_buyer = per_invoice.groupBy(*level, "customer_id").agg(
-        F.sum("units").alias("units"), F.sum("paid").alias("paid"), F.count("*").alias("invoices")
+    per_buyer = _subtotalled(per_month, times).groupBy("customer_id", *products, *times).agg(
+        *sums, F.sum("invoices").alias("invoices")
     )
-    return per_buyer.groupBy(*level).agg(
+    flags = dict(zip(DIMENSIONS, ("by_month", "by_country", "by_genre", "by_media")))
+    return per_buyer.groupBy(*products, *times).agg(
         F.sum("units").cast("bigint").alias("units"), money(F.sum("paid")).alias("paid"),
         F.sum("invoices").alias("invoices"), F.count("*").alias("buyers"),
+    ).select(
+        F.concat_ws(",", *[F.when(F.col(flag), d) for d, flag in flags.items()]).alias("dimensions"),
+        *DIMENSIONS, "units", "paid", "invoices", "buyers",
     )
 
 
+def _subtotalled(rows: DataFrame, level: list[str]) -> DataFrame:
+    """Every row once for each subset of two dimensions.
+
+    ``level`` names two flags, whether a dimension is in the subset, and the two
+    dimensions, which are NULL where they are not.
+    """
+    dimensions = level[2:]
+    subsets = [
+        F.struct(*[F.lit(f).alias(flag) for f, flag in zip(kept, level)],
+                 *[(F.col(d) if f else F.lit(None).cast(rows.schema[d].dataType)).alias(d) for f, d in zip(kept, dimensions)])
+        for kept in product((True, False), repeat=2)
+    ]
+    others = [c for c in rows.columns if c not in dimensions]
+    return rows.select(*others, F.inline(F.array(*subsets)))
+
+
 def sales_cube(store: Store, out: str) -> DataFrame:
     """Write :func:`sales_totals` to ``<out>/sales_cube``, a folder per subset, for dashboards; a rerun replaces it."""
     totals = sales_totals(store)

@@ -17,6 +17,11 @@ def test_a_rerun_replaces_the_stored_cube(spark):
         assert_same_rows([tuple(r) for r in cube.sales_cube(store, out).collect()], want)
 
 
+def test_sales_lines_are_not_shuffled_once_per_level(spark, capsys):
+    cube.sales_totals(Store.read(spark, store_dir("odd"))).explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_no_sales_give_no_totals(spark):
     store = Store.read(spark, store_dir("odd"))
     names = ("invoice_line", "invoice", "track")
