@@ -34,7 +34,7 @@ from cadenza.plans import (
     regions,
     releases,
 )
-from cadenza.session import shared_dir
+from cadenza.session import shared_dir, size_tasks
 from cadenza.sources.schemas import TABLES
 from cadenza.sources.store import Store
 from cadenza.streaming import dormancy, sales
@@ -42,11 +42,13 @@ from cadenza.streaming import dormancy, sales
 
 def open_store(spark: SparkSession, store_dir: str) -> Store:
     """The raw store under ``store_dir``."""
+    size_tasks(spark)
     return Store.read(spark, store_dir)
 
 
 def open_distinct_store(spark: SparkSession, store_dir: str) -> Store:
     """The store under ``store_dir`` without repeated rows, deduplicated once and shared by all reports."""
+    size_tasks(spark)
     return pipeline.deduplicated_store(spark, store_dir, output_dir(spark, store_dir, "deduplicated"))
 
 

@@ -19,6 +19,20 @@ JOB_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Columns of ids and amounts take ten times their stored size in a task's hash tables,
+# so a task gets less of them than Spark's defaults of 128 and 64 MB.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
+
+def size_tasks(spark: SparkSession) -> None:
+    """Apply :data:`TASK_SIZES` to a session, except where it has sizes of its own."""
+    for key, value in TASK_SIZES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def build_session(
     master: str | None = None,
