@@ -21,28 +21,51 @@ def _share_of(count: int, total: int) -> float:
 def cross_sell_rules(store: Store, min_baskets: int = 20) -> DataFrame:
     """For every three or more albums bought together ``min_baskets`` times: each album, offered to buyers of the others.
 
-    Frequent sets come from parallel FP-growth, which deals the baskets out
-    by album and so never lists the sets of a basket.  A basket is an invoice; what it
-    holds of one album counts once.
+    A basket is an invoice; what it holds of one album counts once.  Pairs are
+    counted first.  An album of a frequent set is in a frequent pair with each
+    of the others, so baskets keep only albums with two such partners in them.
+    Most baskets then drop out, and parallel FP-growth searches the rest.
     """
     store = store.distinct()
-    shared_dir(store.lines.sparkSession)
+    spark = store.lines.sparkSession
+    shared_dir(spark)
     albums = store.tracks.where(F.col("album_id").isNotNull()).select("track_id", "album_id")
     baskets = (
         store.lines.select("invoice_id", "track_id").join(albums, "track_id")
-        .groupBy("invoice_id").agg(F.collect_set("album_id").alias("albums")).select("albums").checkpoint()
+        .groupBy("invoice_id").agg(F.collect_set("album_id").alias("albums"))
+        .select(F.monotonically_increasing_id().alias("basket"), F.sort_array("albums").alias("albums")).checkpoint()
     )
     total = baskets.count()
-    if total == 0:
+    pairs = (
+        baskets.select("basket", "albums", F.posexplode("albums").alias("at", "first"))
+        .select("basket", "first", F.explode(F.slice("albums", F.col("at") + 2, F.size("albums"))).alias("second"))
+    )
+    frequent = pairs.groupBy("first", "second").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets).checkpoint()
+    promising = (
+        pairs.join(frequent, ["first", "second"], "left_semi")
+        .select("basket", F.explode(F.array("first", "second")).alias("album"))
+        .groupBy("basket", "album").agg(F.count("*").alias("partners")).where("partners >= 2")
+        .groupBy("basket").agg(F.collect_list("album").alias("albums")).where(F.size("albums") >= 3)
+        .select("albums").checkpoint()
+    )
+    searched = promising.count()
+    if searched == 0:
         schema = "with_albums string, offered_album_id bigint, baskets bigint, confidence double, lift double"
-        return baskets.sparkSession.createDataFrame([], schema)
-    model = FPGrowth(itemsCol="albums", minSupport=_share_of(min_baskets, total), minConfidence=0.0).fit(baskets)
-    rules = model.associationRules.where(F.size("antecedent") >= 2)
-    return rules.select(
-        F.array_join(F.sort_array("antecedent"), ",").alias("with_albums"),
-        F.col("consequent")[0].alias("offered_album_id"),
-        F.round(F.col("support") * total).cast("bigint").alias("baskets"),
-        "confidence", "lift",
+        return spark.createDataFrame([], schema)
+    model = FPGrowth(itemsCol="albums", minSupport=_share_of(min_baskets, searched)).fit(promising)
+    sets = (
+        model.freqItemsets.where((F.size("items") >= 3) & (F.col("freq") >= min_baskets))
+        .select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets")).checkpoint()
+    )
+    offers = sets.select("items", "baskets", F.explode("items").alias("offered_album_id")).select(
+        F.array_remove("items", F.col("offered_album_id")).alias("others"), "offered_album_id", "baskets"
+    )
+    others = sets.union(frequent.select(F.array("first", "second"), "n")).toDF("others", "having_others")
+    buyers = baskets.select(F.explode("albums").alias("offered_album_id")).groupBy("offered_album_id").agg(F.count("*").alias("buyers"))
+    confidence = F.col("baskets") / F.col("having_others")
+    return offers.join(others, "others").join(buyers, "offered_album_id").select(
+        F.array_join("others", ",").alias("with_albums"), "offered_album_id", "baskets",
+        confidence.alias("confidence"), (confidence / (F.col("buyers") / total)).alias("lift"),
     )
 
 

@@ -41,6 +41,31 @@ def test_album_sets_match_a_search_by_size(spark):
     assert_same_rows([tuple(r) for r in got.collect()], want)
 
 
+def test_only_baskets_with_frequent_pairs_are_searched(spark, monkeypatch):
+    searched = []
+
+    class Search(patterns.FPGrowth):
+        def fit(self, baskets):
+            searched.append(baskets.count())
+            return super().fit(baskets)
+
+    monkeypatch.setattr(patterns, "FPGrowth", Search)
+    # Albums 1 to 3 are together in three invoices; a hundred others hold album 1 and two albums of their own.
+    baskets = [(1, 2, 3)] * 3 + [(1, 2 * i, 2 * i + 1) for i in range(10, 110)]
+    lines = [(i, album) for i, basket in enumerate(baskets) for album in basket]
+    store = Store.of({
+        "invoice_line": spark.createDataFrame(lines, "invoice_id long, track_id long"),
+        "track": spark.range(1, 300).selectExpr("id as track_id", "id as album_id"),
+    }, state="distinct")
+    got = patterns.cross_sell_rules(store, min_baskets=3)
+    lift = 103 / 3
+    assert_same_rows(
+        [tuple(r) for r in got.collect()],
+        [("2,3", 1, 3, 1.0, 1.0), ("1,3", 2, 3, 1.0, lift), ("1,2", 3, 3, 1.0, lift)],
+    )
+    assert searched == [3]
+
+
 def _paths(scale: str, min_customers: int, min_share: float) -> list[tuple]:
     genre = _raw(scale, "genre").set_index("genre_id")["name"].to_dict()
     lines = (
