@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.storage import saved
+from cadenza.llm.storage import saved, spread
 
 
 def linked_groups(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -33,10 +33,10 @@ def linked_groups(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         first = saved(first)
         further = first.select(F.col("_from").alias("_via"), F.col("_to").alias("_far"))
         # A node never comes after the one that joins it, so following twice is safe.
-        parent = saved(first.join(further, F.col("_to") == F.col("_via")).select("_from", F.col("_far").alias("_to")))
-        groups = saved(groups.join(parent, F.col("root") == F.col("_from"), "left").select(
+        parent = saved(first.join(spread(further), F.col("_to") == F.col("_via")).select("_from", F.col("_far").alias("_to")))
+        groups = saved(groups.join(spread(parent), F.col("root") == F.col("_from"), "left").select(
             "node", F.coalesce("_to", "root").alias("root")
         ))
-        edges = edges.join(parent, F.col("a") == F.col("_from")).select(F.col("_to").alias("a"), "b")
-        edges = edges.join(parent, F.col("b") == F.col("_from")).select("a", F.col("_to").alias("b"))
+        edges = edges.join(spread(parent), F.col("a") == F.col("_from")).select(F.col("_to").alias("a"), "b")
+        edges = edges.join(spread(parent), F.col("b") == F.col("_from")).select("a", F.col("_to").alias("b"))
         edges = saved(edges.where("a != b").distinct())

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import linked_groups
-from cadenza.llm.storage import saved
+from cadenza.llm.storage import saved, spread
 
 SHINGLE = 5
 SIDE = 8
@@ -205,25 +205,25 @@ def similar_links(follows: DataFrame, hashed: DataFrame, percent: int = PERCENT,
         return F.pmod(F.xxhash64("node"), F.col(blocks))
 
     sizes = hashed.select("node", F.size("hashes").alias("n"))
-    sized = saved(follows.join(number_of_blocks(follows.join(sizes, "node"), "blocks"), "leader"))
+    sized = saved(follows.join(spread(number_of_blocks(follows.join(spread(sizes), "node"), "blocks")), "leader"))
     others = sized.where("node != leader").select("leader", "node", dealt("blocks").alias("block"))
     leaders = sized.where("node = leader").select("leader", "node", numbers("blocks").alias("block"))
-    rows = others.union(leaders).join(hashed, "node").withColumns({"part": F.lit(0), "asked": F.lit(True)})
+    rows = others.union(leaders).join(spread(hashed), "node").withColumns({"part": F.lit(0), "asked": F.lit(True)})
     found = saved(_compared(rows, percent))
 
     split = sized.where("blocks > 1")
-    far = found.where("b is null").select("leader", F.col("a").alias("node")).join(split, ["leader", "node"], "left_semi")
-    parts = number_of_blocks(far.join(sizes, "node"), "parts")
+    far = found.where("b is null").select("leader", F.col("a").alias("node")).join(spread(split), ["leader", "node"], "left_semi")
+    parts = number_of_blocks(far.join(spread(sizes), "node"), "parts")
     columns = ["leader", "node", "part", "block", "asked"]
     asked = (
-        far.join(split, ["leader", "node"]).join(parts, "leader")
+        far.join(spread(split), ["leader", "node"]).join(spread(parts), "leader")
         .select("leader", "node", dealt("parts").alias("part"), numbers("blocks").alias("block"), F.lit(True).alias("asked"))
     )
     rest = (
-        split.join(parts, "leader")
+        split.join(spread(parts), "leader")
         .select("leader", "node", dealt("blocks").alias("block"), numbers("parts").alias("part"), F.lit(False).alias("asked"))
     )
-    more = _compared(asked.select(columns).union(rest.select(columns)).join(hashed, "node"), percent)
+    more = _compared(asked.select(columns).union(rest.select(columns)).join(spread(hashed), "node"), percent)
     return found.union(more).where("b is not null").select("a", "b")
 
 
@@ -249,19 +249,19 @@ def near_duplicate_sets(
     # Sets are numbered in the order of their names' hashes, so the first number is a random choice.
     keys = sets.select("node", F.explode(_table_keys("halves")).alias("key"))
     led = keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("last > leader")
-    follows = saved(keys.join(led, "key").select("leader", "node").distinct())
+    follows = saved(keys.join(spread(led), "key").select("leader", "node").distinct())
 
-    wanted = sets.join(follows.select("node").distinct(), "node", "left_semi").select("node", "name", "least")
+    wanted = sets.join(spread(follows.select("node").distinct()), "node", "left_semi").select("node", "name", "least")
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     hashed = saved(
-        texts.join(wanted, F.col("_id").eqNullSafe(F.col("least")))
+        texts.join(spread(wanted), F.col("_id").eqNullSafe(F.col("least")))
         .mapInArrow(_hashes_of_sets(shingle), "node long, hashes array<long>")
     )
     groups = linked_groups(similar_links(follows, hashed, percent))
-    rooted = sets.select("node", "name", "least").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = sets.select("node", "name", "least").join(spread(groups), "node", "left").withColumn("root", F.coalesce("root", "node"))
     component = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(component, "root").select("name", "component_id")
-    return prints.join(named, "name", "left").select(
+    named = rooted.join(spread(component), "root").select("name", "component_id")
+    return prints.join(spread(named), "name", "left").select(
         F.col("_id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "_id").alias("component_id")
     )
 

@@ -18,3 +18,12 @@ def saved(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/step-{uuid.uuid4().hex}.parquet"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """A side of a join that grows with the documents, to be shuffled and never gathered on the driver.
+
+    Spark guesses a stored result's size from its files, which can be a small
+    part of what its rows take in memory, so it would broadcast too large ones.
+    """
+    return df.hint("merge")

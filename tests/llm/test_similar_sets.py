@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 
-from cadenza.llm import minhash
+from cadenza.llm import components, minhash
 from cadenza.llm.components import linked_groups
+from cadenza.llm.storage import saved
 from cadenza.session import shared_dir
 from tests.llm import brute
 
@@ -68,3 +69,18 @@ def test_long_chains_of_links_end_in_one_group(spark):
     chain = spark.range(length).selectExpr("id as a", "id + 1 as b")
     found = linked_groups(chain)
     assert found.count() == length + 1 and found.select("root").distinct().count() == 1
+
+
+def test_no_join_gathers_the_documents_on_the_driver(spark, monkeypatch, capsys):
+    def shown(df):
+        df.explain()
+        return saved(df)
+
+    monkeypatch.setattr(minhash, "saved", shown)
+    monkeypatch.setattr(components, "saved", shown)
+    shared_dir(spark)
+    docs = spark.createDataFrame(list(enumerate(_near_copies())), "doc_id long, text string")
+    minhash.near_duplicate_sets(docs).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans
+    assert "Broadcast" not in plans
