@@ -155,18 +155,19 @@ def deduplicated_store(spark: SparkSession, store_dir: str, out: str, layout: st
 
 
 def sales_fact(store: Store) -> DataFrame:
-    """One row per distinct line with a header, with invoice and product attributes."""
-    store = store.distinct()
+    """One row per distinct line with a header, with invoice and product attributes.
+
+    Lines meet the catalogue first, while their rows are short.  Copies of a
+    line name the same invoice, so they are removed where lines meet their
+    headers, without a shuffle of their own.
+    """
+    known = store.distinct()
+    products = known.tracks.select("track_id", "album_id", "genre_id", F.col("unit_price").alias("list_price"))
+    headers = known.invoices.select("invoice_id", "invoice_date", "customer_id", "billing_country")
+    lines = store.lines.join(products, "track_id", "left").repartition("invoice_id")
     return (
-        store.lines.join(
-            store.invoices.select("invoice_id", "invoice_date", "customer_id", "billing_country"), "invoice_id"
-        )
-        .join(store.tracks.select("track_id", "album_id", "genre_id", F.col("unit_price").alias("list_price")),
-              "track_id", "left")
-        .select(
-            "invoice_line_id", "invoice_id", "track_id", "quantity", "unit_price", "invoice_date", "customer_id",
-            "billing_country", "album_id", "genre_id", "list_price", money(paid_amount()).alias("paid"),
-        )
+        lines.dropDuplicates(["invoice_id", "invoice_line_id"]).join(headers, "invoice_id")
+        .select(*[c for c in FACT_COLUMNS if c != "paid"], money(paid_amount()).alias("paid"))
     )
 
 
@@ -182,9 +183,11 @@ def sales_fact_table(store: Store, out: str) -> DataFrame:
     Partitioning by month lets later reports on a period read only its
     folders; orphan lines are excluded here and kept by :func:`quarantine_orphan_lines`.
     """
-    fact = sales_fact(store).withColumn("sale_month", F.date_format("invoice_date", "yyyy-MM"))
+    # The amount follows from other columns, so it is worked out again after the shuffle instead of going through it.
+    fact = sales_fact(store).drop("paid").withColumn("sale_month", F.date_format("invoice_date", "yyyy-MM"))
     # Rows of a month meet first, so a task writes few files; large months are split again.
-    path = sink.publish(fact.hint("rebalance", "sale_month"), out, "sales_fact", partition_by=("sale_month",))
+    fact = fact.hint("rebalance", "sale_month").withColumn("paid", money(paid_amount()))
+    path = sink.publish(fact, out, "sales_fact", partition_by=("sale_month",))
     return fact.sparkSession.read.parquet(path).select(*FACT_COLUMNS)
 
 
