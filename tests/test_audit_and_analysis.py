@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 import pytest
 
@@ -45,3 +46,16 @@ def test_a_stopped_analysis_run_is_completed(spark, monkeypatch):
         assert_same_rows([tuple(r) for r in written.collect()], want)
         assert counts[name] == len(want) and sink.commits(spark, f"{out}/default", name).count() == 1
     assert counts["persist_cleaned_store"] == len(TABLES)
+
+
+def test_reports_of_an_analysis_run_side_by_side(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="analysis-", dir=spark.conf.get("spark.checkpoint.dir"))
+    both_started = threading.Barrier(2, timeout=60)
+
+    def waits_for_the_other(store):
+        both_started.wait()
+        return store["genre"]
+
+    monkeypatch.setattr(pipeline, "ANALYSIS_REPORTS", {"one": waits_for_the_other, "other": waits_for_the_other})
+    counts = dict(map(tuple, pipeline.store_analysis_run(Store.read(spark, store_dir("odd")), out).collect()))
+    assert counts["one"] == counts["other"] == spark.read.parquet(f"{store_dir('odd')}/genre.parquet").distinct().count()
